@@ -301,3 +301,113 @@ def run_grid_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchscope.plans.experiments import check_run_grid
 
     return check_run_grid(load_parquet(spark, data_dir, "run_grid"))
+
+
+# Feature matrices --------------------------------------------------------------
+
+def forest_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.functions.features import forest_feature_vectors as vectors
+
+    return vectors(_eligible(spark, data_dir), "full")
+
+
+def network_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.functions.features import network_features
+
+    return network_features(cohorts.late_game(_eligible(spark, data_dir))).frame
+
+
+def boost_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.functions.features import boost_features
+
+    return boost_features(_eligible(spark, data_dir)).frame
+
+
+def importance_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.functions.features import importance_features
+
+    return importance_features(_eligible(spark, data_dir)).frame
+
+
+# Experiments -------------------------------------------------------------------
+
+def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_parquet(spark, data_dir, "run_grid")
+
+
+def forest_single_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    return X.forest_single(spark, load_snapshots(spark, data_dir), _grid(spark, data_dir))
+
+
+def forest_by_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    return X.forest_by_checkpoint(spark, load_snapshots(spark, data_dir), _grid(spark, data_dir))
+
+
+def forest_by_wide_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    return X.forest_by_wide_slice(spark, load_snapshots(spark, data_dir), _grid(spark, data_dir))
+
+
+def forest_slice_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    return X.forest_grid(spark, load_snapshots(spark, data_dir), _grid(spark, data_dir))
+
+
+def forest_match_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    return X.forest_match_holdout(spark, load_snapshots(spark, data_dir))
+
+
+def accuracy_by_progress_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    return X.accuracy_by_progress_slice(spark, load_snapshots(spark, data_dir))
+
+
+def network_late_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    cfg = _grid(spark, data_dir).where(F.col("experiment") == "network_late_game").first()
+    test_size = round(1.0 - cfg["train_fraction"], 10) if cfg else 0.30
+    seed = int(cfg["seed"]) if cfg and cfg["seed"] is not None else 42
+    return X.network_late_game(spark, load_snapshots(spark, data_dir), test_size, seed)
+
+
+def boosted_trees_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    cfg = _grid(spark, data_dir).where(F.col("experiment") == "boosted_trees").first()
+    test_size = round(1.0 - cfg["train_fraction"], 10) if cfg else 0.33
+    seed = int(cfg["seed"]) if cfg and cfg["seed"] is not None else 7
+    return X.boosted_trees_experiment(spark, load_snapshots(spark, data_dir), test_size, seed)
+
+
+def model_comparison_late_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    return X.model_comparison_late_game(spark, load_snapshots(spark, data_dir))
+
+
+def network_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    return X.network_feature_ablation(spark, load_snapshots(spark, data_dir))
+
+
+def importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.plans import experiments as X
+
+    return X.importance_ranking(spark, load_snapshots(spark, data_dir)).ranking
+
+
+def association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchscope.operators.association import reduced_frame_associations
+
+    return reduced_frame_associations(_eligible(spark, data_dir))

@@ -51,10 +51,11 @@ def forest_pipeline(stat_cols: list[str], hero_col: str = "hero_name", label_col
     """Hero index (by frequency, ties by name) → one-hot with the last hero dropped →
     one vector of time, hero and statistics; label indexed by frequency."""
     return Pipeline(stages=[
-        StringIndexer(inputCol=hero_col, outputCol="hero_index", stringOrderType="frequencyDesc"),
+        # Both vocabularies come from one pass over the data.
+        StringIndexer(inputCols=[hero_col, label_col], outputCols=["hero_index", "label"],
+                      stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCols=["hero_index"], outputCols=["hero_vector"], dropLast=True),
         VectorAssembler(inputCols=["time", "hero_vector", *stat_cols], outputCol="features"),
-        StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="frequencyDesc"),
     ])
 
 
