@@ -411,3 +411,31 @@ def association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchscope.operators.association import reduced_frame_associations
 
     return reduced_frame_associations(_eligible(spark, data_dir))
+
+
+# CSV deliveries ----------------------------------------------------------------
+
+def ingest_checkpoint_csv(spark: SparkSession, data_dir: str, table: str = "delivered_snapshots") -> DataFrame:
+    """Parse the delivered CSV lines into a typed table partitioned by checkpoint."""
+    from matchscope.sources.ingest import ingest_deliveries
+
+    stored = ingest_deliveries(spark, load_parquet(spark, data_dir, "snapshot_csv"), table,
+                               quarantine_table=f"{table}_quarantine")
+    return spark.table(stored.table).select(*INGEST_COLUMNS)
+
+
+def validate_csv_deliveries(spark: SparkSession, data_dir: str,
+                            quarantine_table: str = "delivery_quarantine") -> DataFrame:
+    """Quarantine every delivered line that cannot be loaded, with its reason."""
+    from matchscope.sources.ingest import validate_deliveries
+
+    stored = validate_deliveries(spark, load_parquet(spark, data_dir, "snapshot_csv"), quarantine_table)
+    return spark.table(stored.quarantine_table)
+
+
+INGEST_COLUMNS = [
+    "source_file", "source_line", "checkpoint", "time", "matchId", "player_slot", "hero_name",
+    "kills", "deaths", "gold_earned", "xp_earned", "gold_spent", "patch", "win",
+    "match_total_duration", "duration_percentage", "upgraded_ability_0", "upgraded_ability_30",
+    "item_0", "item_neutral", "human_players", "leaver_status",
+]
