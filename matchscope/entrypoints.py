@@ -16,7 +16,14 @@ from matchscope.functions import derived, encoding, metrics
 from matchscope.operators import cohorts, profiles, shares, slicing, splits
 from matchscope.plans import tables as jobs
 from matchscope.session import fresh_path
-from matchscope.sources.tables import export_csv, load_parquet, load_snapshots, read_exported_csv, read_slice
+from matchscope.sources.tables import (
+    export_csv,
+    load_parquet,
+    load_snapshots,
+    read_exported_csv,
+    read_slice,
+    read_table,
+)
 
 ROW_ID = ["time", "matchId", "player_slot", "source_file"]
 SHARE_COLS = ["cnt_per_group", "perc_of_count_total"]
@@ -102,7 +109,7 @@ def build_union_repository(spark: SparkSession, data_dir: str,
     """Filter per checkpoint, stack the checkpoints into one repository table, report its size."""
     jobs.filter_eligible(spark, load_snapshots(spark, data_dir), filtered_table)
     repo = jobs.build_repository(spark, filtered_table, table)
-    return spark.table(repo.table).select(
+    return read_table(spark, repo.table).select(
         *C.KEY, "checkpoint", "source_file", "match_total_duration")
 
 
@@ -421,7 +428,7 @@ def ingest_checkpoint_csv(spark: SparkSession, data_dir: str, table: str = "deli
 
     stored = ingest_deliveries(spark, load_parquet(spark, data_dir, "snapshot_csv"), table,
                                quarantine_table=f"{table}_quarantine")
-    return spark.table(stored.table).select(*INGEST_COLUMNS)
+    return read_table(spark, stored.table).select(*INGEST_COLUMNS)
 
 
 def validate_csv_deliveries(spark: SparkSession, data_dir: str,
@@ -430,7 +437,7 @@ def validate_csv_deliveries(spark: SparkSession, data_dir: str,
     from matchscope.sources.ingest import validate_deliveries
 
     stored = validate_deliveries(spark, load_parquet(spark, data_dir, "snapshot_csv"), quarantine_table)
-    return spark.table(stored.quarantine_table)
+    return read_table(spark, stored.quarantine_table)
 
 
 INGEST_COLUMNS = [
@@ -439,3 +446,25 @@ INGEST_COLUMNS = [
     "match_total_duration", "duration_percentage", "upgraded_ability_0", "upgraded_ability_30",
     "item_0", "item_neutral", "human_players", "leaver_status",
 ]
+
+
+def upsert_redelivered_snapshots(spark: SparkSession, data_dir: str, table: str = "snapshot_store") -> DataFrame:
+    """Load the snapshot table into a keyed store, then merge the re-delivered CSV rows into it.
+
+    Key: (checkpoint, time, matchId, player_slot). A parsed CSV row beats any
+    stored export (greatest path, then line); otherwise the latest written
+    export wins, ties to the greatest file name.
+    """
+    from matchscope.sources.delivery import loaded_rows, parse_lines
+    from matchscope.sources.merge import load_store, merge_latest
+
+    key = ["checkpoint", "time", "matchId", "player_slot"]
+    order = [F.col("source_line").isNotNull().desc(), F.col("file_modified").desc_nulls_last(),
+             F.col("source_file").desc(), F.col("source_line").desc_nulls_last()]
+    snapshots = load_snapshots(spark, data_dir).withColumn("source_line", F.lit(None).cast("int"))
+    load_store(spark, table, snapshots, key, order, quarantine_table=f"{table}_quarantine")
+    parsed = loaded_rows(parse_lines(load_parquet(spark, data_dir, "snapshot_csv")))
+    updates = parsed.withColumn("file_modified", F.lit(None).cast("timestamp")).select(*snapshots.columns)
+    merge_latest(spark, table, updates, key, order, quarantine_table=f"{table}_quarantine")
+    return read_table(spark, table).select(*key, "source_file", "file_modified", "kills", "deaths",
+                                     "gold_earned", "xp_earned")

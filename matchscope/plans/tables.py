@@ -18,7 +18,7 @@ from matchscope import columns as C
 from matchscope.operators.cohorts import abilities_view, eligible_snapshots, items_view, preview, stats_view
 from matchscope.operators.profiles import latest_version
 from matchscope.operators.slicing import NARROW, WIDE, progress_slices
-from matchscope.sources.tables import save_table
+from matchscope.sources.tables import read_table, save_table
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def filter_eligible(spark: SparkSession, snapshots: DataFrame, table: str) -> DataFrame:
     """Store the eligible rows, without the four eligibility columns, partitioned by checkpoint."""
     save_table(eligible_snapshots(snapshots), table, "checkpoint")
-    return spark.table(table)
+    return read_table(spark, table)
 
 
 def split_families(spark: SparkSession, eligible: DataFrame, prefix: str) -> dict[str, DataFrame]:
@@ -47,7 +47,7 @@ def split_families(spark: SparkSession, eligible: DataFrame, prefix: str) -> dic
         save_table(items_view(eligible), names["items"], "checkpoint")
     finally:
         eligible.unpersist()
-    return {k: spark.table(v) for k, v in names.items()}
+    return {k: read_table(spark, v) for k, v in names.items()}
 
 
 def union_frames(frames: list[DataFrame]) -> DataFrame:
@@ -69,11 +69,11 @@ def build_repository(spark: SparkSession, filtered_table: str, table: str) -> Re
     union reads the input exactly once. The row count comes from the
     written table; the preview is a top-20 in key order.
     """
-    checkpoints = [r[0] for r in spark.table(filtered_table).select("checkpoint").distinct().collect()]
-    frames = [spark.table(filtered_table).where(F.col("checkpoint") == F.lit(c)) for c in sorted(checkpoints)]
-    stacked = union_frames(frames) if frames else spark.table(filtered_table)
+    checkpoints = [r[0] for r in read_table(spark, filtered_table).select("checkpoint").distinct().collect()]
+    frames = [read_table(spark, filtered_table).where(F.col("checkpoint") == F.lit(c)) for c in sorted(checkpoints)]
+    stacked = union_frames(frames) if frames else read_table(spark, filtered_table)
     save_table(stacked, table, "checkpoint")
-    stored = spark.table(table)
+    stored = read_table(spark, table)
     rows = stored.count()
     log.info("repository %s holds %d rows", table, rows)
     return Repository(table=table, rows=rows, preview=preview(stored, 20))
@@ -83,7 +83,7 @@ def save_slices(spark: SparkSession, eligible: DataFrame, table: str, width: int
     """Store the statistics rows of every progress slice as one table partitioned by ``slice_lo``."""
     stats = eligible.select(*C.KEY, *C.MAIN, "checkpoint")
     save_table(progress_slices(stats, width), table, "slice_lo")
-    return spark.table(table)
+    return read_table(spark, table)
 
 
 def save_wide_slices(spark: SparkSession, eligible: DataFrame, table: str) -> DataFrame:
@@ -93,4 +93,4 @@ def save_wide_slices(spark: SparkSession, eligible: DataFrame, table: str) -> Da
 def dedupe_to_table(spark: SparkSession, snapshots: DataFrame, table: str) -> DataFrame:
     """Store one row per snapshot key, its latest version, partitioned by checkpoint."""
     save_table(latest_version(snapshots).select(*snapshots.columns), table, "checkpoint")
-    return spark.table(table)
+    return read_table(spark, table)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matchscope.session import state_path
 from matchscope.sources import delivery
-from matchscope.sources.tables import save_table
+from matchscope.sources.tables import read_table, save_table
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def validate_deliveries(spark: SparkSession, lines: DataFrame, quarantine_table:
         report = save_table(delivery.file_report(parsed), f"{quarantine_table}_files")
     finally:
         parsed.unpersist()
-    reordered = spark.table(report).where(F.col("header_reordered")).count()
+    reordered = read_table(spark, report).where(F.col("header_reordered")).count()
     log.info("%d delivered files carry a reordered header", reordered)
     return DeliveryTables(None, quarantine_table, report)
 

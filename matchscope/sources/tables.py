@@ -24,23 +24,37 @@ def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_parquet(spark, data_dir, "snapshots")
 
 
+def table_path(spark: SparkSession, name: str) -> str:
+    """Where a stored table lives: a folder named after it in the session's warehouse."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/{name}"
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A stored table, with partition columns discovered from its folders."""
+    return spark.read.parquet(table_path(spark, name))
+
+
 def save_table(df: DataFrame, name: str, partition_by: list[str] | str | None = None,
                mode: str = "overwrite") -> str:
-    """Create or replace a managed Parquet table; returns its name.
+    """Create or replace a Parquet table in the warehouse folder; returns its name.
 
-    Rewriting a table from itself is refused by Spark, so callers that
-    update in place go through :mod:`matchscope.sources.merge`.
+    Tables are written by path, so a new session (with a fresh catalog) can
+    replace a table that an earlier one wrote. The table is also registered
+    as a temporary view of the same name for SQL access.
     """
+    spark = df.sparkSession
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.saveAsTable(name)
+    writer.save(table_path(spark, name))
+    read_table(spark, name).createOrReplaceTempView(name)
     return name
 
 
 def scan_table(spark: SparkSession, table: str, checkpoint: str | None = None) -> DataFrame:
     """A stored table, or one checkpoint of it (a partition filter)."""
-    df = spark.table(table)
+    df = read_table(spark, table)
     if checkpoint is not None:
         df = df.where(F.col("checkpoint") == F.lit(str(checkpoint)))
     return df
@@ -48,7 +62,7 @@ def scan_table(spark: SparkSession, table: str, checkpoint: str | None = None) -
 
 def read_slice(spark: SparkSession, table: str, start_pct: int, min_duration: int = C.MIN_DURATION) -> DataFrame:
     """One stored progress slice (partition ``slice_lo = start``) of long matches."""
-    return long_matches(spark.table(table).where(F.col("slice_lo") == F.lit(int(start_pct))), min_duration)
+    return long_matches(read_table(spark, table).where(F.col("slice_lo") == F.lit(int(start_pct))), min_duration)
 
 
 def export_csv(df: DataFrame, path: str, partition_by: str = "checkpoint") -> str:
