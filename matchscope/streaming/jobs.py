@@ -85,8 +85,9 @@ def ingest_snapshots(spark: SparkSession, stream: DataFrame, paths: StreamPaths)
 
     Rows equal in (time, matchId, player_slot, source_file) are identical
     copies; a batch keeps one of each and skips those already stored. The
-    table is partitioned by checkpoint and file date: copies of a row share
-    both, so the check reads only the partitions the batch touches.
+    table is partitioned by file date: copies of a row share it, so the check
+    reads only the dates the batch touches (recent ones, as files arrive in
+    time order), however large the table grows.
     """
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(ROW_ID).withColumn("file_date", F.to_date("file_modified")).persist()
@@ -98,7 +99,7 @@ def ingest_snapshots(spark: SparkSession, stream: DataFrame, paths: StreamPaths)
                 rows_new = rows.join(stored, ROW_ID, "left_anti")
             else:
                 rows_new = rows
-            rows_new.write.mode("append").partitionBy("checkpoint", "file_date").parquet(paths.output)
+            rows_new.write.mode("append").partitionBy("file_date").parquet(paths.output)
         finally:
             rows.unpersist()
 
