@@ -141,3 +141,74 @@ def boost_features(selected: DataFrame) -> FeatureMatrix:
 def importance_features(selected: DataFrame) -> FeatureMatrix:
     """All statistics and match columns, unscaled, plus hero indicators (53 + H)."""
     return dense_matrix(selected, IMPORTANCE_NUMERIC, scale=False)
+
+
+# Reference SQL (DuckDB dialect).
+
+_ELIGIBLE_SQL = (
+    "SELECT * FROM snapshots WHERE human_players = 10 AND lobby_type IN (0, 2, 5, 6, 7) "
+    "AND game_mode IN (1, 2, 4, 12, 13, 14, 16, 22) AND leaver_status = 0 AND match_total_duration > 1200"
+)
+_LATE_SQL = (
+    f"SELECT * FROM ({_ELIGIBLE_SQL}) WHERE time > 1200 AND duration_percentage > CAST(0.7 AS DOUBLE) "
+    "AND duration_percentage < CAST(0.9 AS DOUBLE) AND NOT isnan(duration_percentage)"
+)
+_DERIVED_SQL = {
+    "result_ability_manacost": "ability_manacost * (1.0 - manacost_reduction / 100.0)",
+    "result_cooldown": "average_cooldown * (1.0 - cooldown_reduction / 100.0)",
+    "result_damage": "average_damage + bonus_damage",
+    "result_ability_offensive": "ability_damage + ability_adds + ability_debuff",
+    "result_ability_crowd_control": "ability_stun + ability_silence + ability_other_cc + ability_slow",
+    "result_ability_support": "ability_healing + ability_buff + ability_evasion",
+    "result_sentries": "CAST(observer_wards_placed AS BIGINT) + sentry_wards_placed + wards_purchased + wards_destroyed",
+}
+
+
+def _fin(c: str) -> str:
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _dense_sql(selected: str, numeric: list[str], scale: bool, derive: bool) -> str:
+    derived = (", " + ", ".join(f"{e} AS {n}" for n, e in _DERIVED_SQL.items())) if derive else ""
+    base = f"SELECT *{derived} FROM ({selected})"
+    if scale:
+        ranges = ", ".join(f"min({_fin(c)}) AS lo_{c}, max({_fin(c)}) AS hi_{c}" for c in numeric)
+        values = [
+            f"{{'n': '{c}', 'v': CASE WHEN hi_{c} IS NULL OR hi_{c} = lo_{c} THEN "
+            f"CASE WHEN {_fin(c)} IS NULL THEN NULL ELSE 0.0 END "
+            f"ELSE ({_fin(c)} - lo_{c}) / (hi_{c} - lo_{c}) END}}"
+            for c in numeric
+        ]
+        source = f"(SELECT * FROM s, (SELECT {ranges} FROM s))"
+    else:
+        values = [f"{{'n': '{c}', 'v': CAST({c} AS DOUBLE)}}" for c in numeric]
+        source = "s"
+    heroes = ("list_transform((SELECT list(DISTINCT hero_name) FROM s WHERE hero_name IS NOT NULL), "
+              "lambda h: {'n': h, 'v': CASE WHEN hero_name = h THEN 1.0 ELSE 0.0 END})")
+    pairs = f"list_concat([{', '.join(values)}], {heroes})"
+    return (
+        f"WITH s AS ({base}), m AS (SELECT time, matchId, player_slot, source_file, "
+        f"list_transform(list_sort({pairs}), lambda x: x.v) AS features, CAST(win AS DOUBLE) AS label "
+        f"FROM {source}) SELECT * FROM m WHERE label IS NOT NULL "
+        "AND NOT list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x)))"
+    )
+
+
+NETWORK_FEATURE_MATRIX_SQL = _dense_sql(_LATE_SQL, NETWORK_NUMERIC, scale=True, derive=True)
+BOOST_FEATURE_MATRIX_SQL = _dense_sql(_ELIGIBLE_SQL, BOOST_NUMERIC, scale=True, derive=True)
+IMPORTANCE_FEATURE_MATRIX_SQL = _dense_sql(_ELIGIBLE_SQL, IMPORTANCE_NUMERIC, scale=False, derive=False)
+
+_FOREST_COLS = ["time", "hero_name", "win", *C.FULL_FEATURES]
+FOREST_FEATURE_VECTORS_SQL = (
+    f"WITH s AS (SELECT * FROM ({_ELIGIBLE_SQL}) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" if c == "hero_name" else f"{_fin(c)} IS NOT NULL" for c in _FOREST_COLS)
+    + "), h AS (SELECT hero_name, row_number() OVER (ORDER BY count(*) DESC, hero_name) - 1 AS idx "
+    "FROM s GROUP BY hero_name), n AS (SELECT count(*) AS heroes FROM h), "
+    "w AS (SELECT win, row_number() OVER (ORDER BY count(*) DESC, CAST(win AS VARCHAR)) - 1 AS lab "
+    "FROM s GROUP BY win) "
+    "SELECT s.time, s.matchId, s.player_slot, s.source_file, "
+    "list_concat([CAST(s.time AS DOUBLE)], "
+    "list_transform(range(n.heroes - 1), lambda i: CASE WHEN h.idx = i THEN 1.0 ELSE 0.0 END), ["
+    + ", ".join(f"CAST(s.{c} AS DOUBLE)" for c in C.FULL_FEATURES)
+    + "]) AS features, CAST(w.lab AS DOUBLE) AS label FROM s JOIN h USING (hero_name) JOIN w USING (win), n"
+)
