@@ -10,8 +10,6 @@ from a second pass over the data.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,25 +51,21 @@ def hero_win_rate(df: DataFrame, within: list[str] | None = None) -> DataFrame:
 def balance_report(df: DataFrame, within: list[str]) -> DataFrame:
     """The win, hero and hero-outcome reports of every scope, stacked.
 
-    One aggregate at (scope, hero, win) grain feeds all three reports; the
-    coarser two re-aggregate those few groups, and Spark reuses the single
-    shuffle for all three branches.
+    One scan and one aggregate over three grouping sets, (scope, win),
+    (scope, hero) and (scope, hero, win); ``grouping()`` tells a NULL that
+    stands for "all heroes" from a NULL hero name.
     """
-    base = df.groupBy(*within, "hero_name", "win").agg(F.count(F.lit(1)).alias("cnt"))
-    null_str, null_int = F.lit(None).cast("string"), F.lit(None).cast("int")
-    parts = {
-        "win": base.groupBy(*within, "win").agg(F.sum("cnt").alias("cnt_per_group"))
-        .select(*within, null_str.alias("hero_name"), "win", "cnt_per_group"),
-        "hero": base.groupBy(*within, "hero_name").agg(F.sum("cnt").alias("cnt_per_group"))
-        .select(*within, "hero_name", null_int.alias("win"), "cnt_per_group"),
-        "hero_win": base.select(*within, "hero_name", "win", F.col("cnt").alias("cnt_per_group")),
-    }
-    stacked = reduce(
-        DataFrame.unionByName,
-        [p.withColumn("report", F.lit(name)) for name, p in parts.items()],
+    sets = [[*within, "win"], [*within, "hero_name"], [*within, "hero_name", "win"]]
+    counts = df.groupingSets(sets, *within, "hero_name", "win").agg(
+        F.count(F.lit(1)).alias("cnt_per_group"),
+        F.grouping("hero_name").alias("_all_heroes"),
+        F.grouping("win").alias("_all_outcomes"),
     )
+    report = F.when(F.col("_all_heroes") == 1, F.lit("win")) \
+        .when(F.col("_all_outcomes") == 1, F.lit("hero")).otherwise(F.lit("hero_win"))
+    tagged = counts.withColumn("report", report)
     total = F.sum("cnt_per_group").over(Window.partitionBy("report", *within))
-    return stacked.select(
+    return tagged.select(
         "report", *within, "hero_name", "win",
         F.col("cnt_per_group").cast("bigint").alias("cnt_per_group"),
         (F.lit(100.0) * F.col("cnt_per_group") / total).alias("perc_of_count_total"),

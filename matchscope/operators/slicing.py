@@ -41,8 +41,16 @@ def slice_column(
 def progress_slices(
     df: DataFrame, width: int = NARROW, progress: str = "duration_percentage", closed: str = "open"
 ) -> DataFrame:
-    """Tag rows with ``slice_lo`` and drop rows that fall in no slice (NULL, NaN, edges)."""
-    return df.withColumn("slice_lo", slice_column(width, progress, closed)).where(
+    """Tag rows with ``slice_lo`` and drop rows that fall in no slice (NULL, NaN, edges).
+
+    The outer bounds of all slices are also stated as plain comparisons, which
+    Parquet row-group statistics can use to skip data before the ``CASE``.
+    """
+    p = F.col(progress)
+    starts = slice_starts(width)
+    low, high = F.lit(starts[0] / 100), F.lit((starts[-1] + width) / 100)
+    bounded = df.where(((p >= low) if closed == "left" else (p > low)) & (p < high))
+    return bounded.withColumn("slice_lo", slice_column(width, progress, closed)).where(
         F.col("slice_lo").isNotNull()
     )
 
