@@ -113,6 +113,32 @@ def correlation_ratios(df: DataFrame, numeric: list[str], nominal: str) -> DataF
                          F.lit("correlation_ratio").alias("measure"), eta.alias("value"))
 
 
+def cramers_v(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Cramér's V (uncorrected) between two nominal columns, over rows where both are present.
+
+    V = sqrt(chi² / (n · min(r - 1, c - 1))), with chi² = Σ O²/E − n over the
+    observed cells of the contingency table (empty cells add nothing to the
+    sum, which makes the identity exact). Only the contingency counts and
+    their margins are aggregated. NULL when either column has one category.
+    """
+    cells = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(a, b).agg(
+        F.count(F.lit(1)).alias("o"))
+    rows = cells.groupBy(a).agg(F.sum("o").alias("row_total"))
+    cols = cells.groupBy(b).agg(F.sum("o").alias("col_total"))
+    n = F.sum("o").over(Window.partitionBy())
+    joined = cells.join(rows, a).join(cols, b).withColumn("n", n)
+    ratio = F.col("o") * F.col("o") * F.col("n") / (F.col("row_total") * F.col("col_total"))
+    summary = joined.agg(
+        (F.sum(ratio) - F.max("n")).alias("chi2"), F.max("n").alias("n"),
+        F.countDistinct(a).alias("r"), F.countDistinct(b).alias("c"),
+    )
+    k = F.least(F.col("r"), F.col("c")) - 1
+    return summary.select(
+        F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.lit("cramers_v").alias("measure"),
+        F.when(k > 0, F.sqrt(F.greatest(F.col("chi2"), F.lit(0.0)) / (F.col("n") * k))).alias("value"),
+    )
+
+
 def associations(df: DataFrame, numeric: list[str], nominal: str | None = None) -> DataFrame:
     out = pearson_pairs(df, numeric)
     if nominal:

@@ -30,6 +30,19 @@ def folder_checkpoint(folder: str) -> str:
     return folder.split("=", 1)[1] if "=" in folder else folder
 
 
+def read_snapshot_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """One folder (or glob) of ``;``-separated exports with a header.
+
+    By default the declared raw schema is used and each file's header must
+    name the columns (a file with reordered or renamed columns fails instead
+    of being misread); ``infer=True`` takes types from the values instead.
+    """
+    reader = spark.read.option("header", True).option("sep", ";")
+    if infer:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(C.RAW_SCHEMA).option("enforceSchema", False).csv(path)
+
+
 def read_checkpoint_folders(spark: SparkSession, root: str) -> DataFrame:
     """All CSV files under ``root/<checkpoint>/`` with the declared raw schema, tagged by folder."""
     df = (spark.read.schema(C.RAW_SCHEMA).option("header", True).option("sep", ";")

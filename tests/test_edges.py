@@ -198,3 +198,33 @@ def test_log_loss_clips_and_r2(spark):
     assert r2 == pytest.approx(1 - 0.25 / ((1 - mean) ** 2 * 2 + mean ** 2))
     flat = spark.createDataFrame([(1.0, 0.5), (1.0, 0.7)], "label double, p double")
     assert metrics.r2_score(flat).first()["r2"] is None
+
+
+def test_cramers_v_against_hand_computation(spark):
+    from matchscope.operators.association import cramers_v
+
+    rows = [("x", "p")] * 10 + [("x", "q")] * 5 + [("y", "q")] * 15 + [(None, "p")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = cramers_v(df, "a", "b").first()["value"]
+    observed = {("x", "p"): 10, ("x", "q"): 5, ("y", "p"): 0, ("y", "q"): 15}
+    n = 30
+    ra = {"x": 15, "y": 15}
+    cb = {"p": 10, "q": 20}
+    chi2 = sum((observed[(i, j)] - ra[i] * cb[j] / n) ** 2 / (ra[i] * cb[j] / n) for i in ra for j in cb)
+    assert got == pytest.approx(math.sqrt(chi2 / n))
+    same = spark.createDataFrame([("x", "p"), ("x", "q")], "a string, b string")
+    assert cramers_v(same, "a", "b").first()["value"] is None
+
+
+def test_read_snapshot_csv_rejects_renamed_header(spark, scratch):
+    import os
+
+    from matchscope.sources.csv_files import read_snapshot_csv
+
+    folder = os.path.join(scratch, "csv-check")
+    os.makedirs(folder, exist_ok=True)
+    header = ";".join(c if c != "kills" else "kill" for c in C.RAW)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write(header + "\n")
+    with pytest.raises(Exception):
+        read_snapshot_csv(spark, folder).collect()
