@@ -187,6 +187,11 @@ def late_game_hero_win_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.hero_outcome_share(late, [])
 
 
+def hero_end_win_rate_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hero's final-state win rate per game patch (one row per player and match)."""
+    return shares.end_win_rate_by_patch(_eligible(spark, data_dir))
+
+
 def hero_win_rate_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.hero_win_rate(_wide(spark, data_dir), ["slice_lo"])
 

@@ -48,6 +48,23 @@ def hero_win_rate(df: DataFrame, within: list[str] | None = None) -> DataFrame:
     ).withColumn("win_rate", F.col("wins") / F.col("rows"))
 
 
+def end_win_rate_by_patch(eligible: DataFrame) -> DataFrame:
+    """Each hero's win rate per game patch from final-state snapshots.
+
+    Uses the ``END`` checkpoint of eligible rows, one row per player and match
+    (the latest written version of each key, so re-exports and repeated files
+    count once). ``players`` counts player-matches; NULL hero and patch are
+    groups of their own.
+    """
+    from matchscope.operators.profiles import latest_version
+
+    final = latest_version(eligible.where(F.col("checkpoint") == F.lit("END")))
+    return final.groupBy("patch", "hero_name").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count(F.when(F.col("win") == 1, F.lit(1))).alias("wins"),
+    ).withColumn("win_rate", F.col("wins") / F.col("players"))
+
+
 def balance_report(df: DataFrame, within: list[str]) -> DataFrame:
     """The win, hero and hero-outcome reports of every scope, stacked.
 
@@ -139,3 +156,12 @@ def _balance_sql(source: str, scope: str) -> str:
 
 CHECKPOINT_BALANCE_REPORT_SQL = _balance_sql(_ELIGIBLE, "checkpoint")
 SLICE_BALANCE_REPORT_SQL = _balance_sql(_WIDE_SLICED, "slice_lo")
+
+HERO_END_WIN_RATE_BY_PATCH_SQL = (
+    "SELECT patch, hero_name, CAST(count(*) AS BIGINT) AS players, "
+    "CAST(count(*) FILTER (WHERE win = 1) AS BIGINT) AS wins, "
+    "CAST(count(*) FILTER (WHERE win = 1) AS DOUBLE) / count(*) AS win_rate FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY time, matchId, player_slot "
+    f"ORDER BY file_modified DESC, source_file DESC) AS rn FROM ({_ELIGIBLE}) WHERE checkpoint = 'END') "
+    "WHERE rn = 1 GROUP BY patch, hero_name"
+)
