@@ -143,7 +143,7 @@ def importance_features(selected: DataFrame) -> FeatureMatrix:
     return dense_matrix(selected, IMPORTANCE_NUMERIC, scale=False)
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 _ELIGIBLE_SQL = (
     "SELECT * FROM snapshots WHERE human_players = 10 AND lobby_type IN (0, 2, 5, 6, 7) "

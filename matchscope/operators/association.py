@@ -153,7 +153,7 @@ def reduced_frame_associations(eligible: DataFrame) -> DataFrame:
     return associations(frame, BOOST_NUMERIC, "hero_name")
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 def _nn(c: str) -> str:
     return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"

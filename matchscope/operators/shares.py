@@ -95,7 +95,7 @@ def checkpoint_order(col: str = "checkpoint"):
     return [(c == F.lit("END")).asc(), F.length(c).asc(), c.asc()]
 
 
-# Reference SQL (DuckDB dialect) for the reports above.
+# Equivalent SQL (DuckDB dialect) for the reports above.
 
 _ELIGIBLE = f"SELECT * FROM snapshots WHERE {ELIGIBLE_PREDICATE_SQL}"
 _WIDE_SLICED = (
