@@ -75,8 +75,10 @@ def build_repository(spark: SparkSession, filtered_table: str, table: str) -> Re
     save_table(stacked, table, "checkpoint")
     stored = read_table(spark, table)
     rows = stored.count()
-    log.info("repository %s holds %d rows", table, rows)
-    return Repository(table=table, rows=rows, preview=preview(stored, 20))
+    first = preview(stored, 20)
+    log.info("repository %s holds %d rows; first rows in key order:\n%s", table, rows,
+             "\n".join(str(r.asDict()) for r in first.select(*C.KEY, "checkpoint", "hero_name", "win").collect()))
+    return Repository(table=table, rows=rows, preview=first)
 
 
 def save_slices(spark: SparkSession, eligible: DataFrame, table: str, width: int = NARROW) -> DataFrame:
