@@ -61,3 +61,37 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
         for st in fs.listStatus(hpath)
         if st.isDirectory() and not st.getPath().getName().startswith(("_", "."))
     )
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created under the job-state root (and nothing else)."""
+    root = state_path(spark, "staging")
+    if not path.startswith(root + "/"):
+        raise ValueError(f"refusing to delete {path}: not a staging folder of this library")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+class Staged:
+    """Rows written once to a fresh Parquet folder under the shared state root.
+
+    Reading them back gives a DataFrame whose lineage starts at that folder,
+    which cuts it from the tables it was computed from (so those tables can
+    be overwritten). Use as a context manager: the folder is removed on exit.
+    """
+
+    def __init__(self, df):
+        self.spark = df.sparkSession
+        self.path = fresh_path(self.spark, "staging")
+        df.write.mode("errorifexists").parquet(self.path)
+
+    def read(self):
+        return self.spark.read.parquet(self.path)
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        remove_own_folder(self.spark, self.path)
+        return False

@@ -1,22 +1,27 @@
 """Keyed merges into partitioned snapshot tables.
 
-``merge_latest`` keeps, for every key, the best row among the stored rows and
-the incoming ones under a caller-given order. Only the partitions that the
-incoming rows touch are read and rewritten (dynamic partition overwrite), so
-a small batch of updates costs a few partitions, not the whole table. The
-merged rows are checkpointed to the shared checkpoint folder before the
-overwrite, which cuts their lineage from the partitions being replaced.
-
-Merging the same rows twice changes nothing: the best row of a key is the
-same whether or not the incoming copy is already stored.
+``merge_into`` keeps, for every key, the best row among the stored rows and
+the incoming ones under a caller-given order. Incoming keys are split in two:
+
+* keys not stored yet are appended as they are, first;
+* keys already stored are then merged with their stored rows, and only the
+  partitions holding those keys are rewritten (dynamic partition overwrite),
+  after the merged rows are staged as Parquet in the shared checkpoint folder
+  so their lineage no longer reads the partitions being replaced.
+
+Arriving data is mostly new keys, so most batches only append. Both steps
+are safe to repeat: a key appended before a crash is found stored on the
+re-run and merged, and merging rows that are already stored changes nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchscope.session import ensure_rdd_checkpoint_dir, path_exists
+from matchscope.session import Staged, ensure_rdd_checkpoint_dir, path_exists
 from matchscope.sources.tables import read_table, save_table, table_path
 
 
@@ -37,6 +42,44 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return path_exists(spark, table_path(spark, name))
 
 
+def _partition_filter(values: list, partition_by: list[str]) -> Column:
+    """Rows of the listed partitions (a list bounded by the partitions a batch touches)."""
+    if not values:
+        return F.lit(False)
+    return reduce(lambda a, b: a | b, [
+        reduce(lambda x, y: x & y, [F.col(c) == F.lit(v) for c, v in zip(partition_by, row)])
+        for row in values
+    ])
+
+
+def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: list[str], order: list[Column],
+               partition_by: list[str]) -> None:
+    """Merge rows (complete keys only) into the Parquet table at ``path``."""
+    ensure_rdd_checkpoint_dir(spark)
+    cached = best_per_key(incoming, key, order).persist()
+    try:
+        if not path_exists(spark, path):
+            cached.write.mode("append").partitionBy(*partition_by).parquet(path)
+            return
+        stored = spark.read.parquet(path)
+        best = cached.select(*stored.columns)
+        touched = [tuple(r) for r in best.select(*partition_by).distinct().collect()]
+        stored_keys = stored.where(_partition_filter(touched, partition_by)).select(*key).distinct()
+        known = best.join(stored_keys, key, "left_semi")
+        rewrite = [tuple(r) for r in known.select(*partition_by).distinct().collect()]
+        # New keys first: an append removes nothing, so it may read the table it adds to.
+        best.join(stored_keys, key, "left_anti").write.mode("append").partitionBy(*partition_by).parquet(path)
+        if rewrite:
+            # Re-read after the append so the rewrite keeps the rows just added;
+            # the merged rows are materialised before their partitions are replaced.
+            current = spark.read.parquet(path).where(_partition_filter(rewrite, partition_by))
+            with Staged(best_per_key(current.unionByName(known), key, order)) as merged:
+                (merged.read().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(*partition_by).parquet(path))
+    finally:
+        cached.unpersist()
+
+
 def load_store(spark: SparkSession, table: str, rows: DataFrame, key: list[str], order: list[Column],
                partition_by: str = "checkpoint", quarantine_table: str | None = None) -> None:
     """Create or replace a keyed store from ``rows`` (best row per key); NULL keys are quarantined."""
@@ -48,7 +91,7 @@ def load_store(spark: SparkSession, table: str, rows: DataFrame, key: list[str],
 def merge_latest(spark: SparkSession, table: str, updates: DataFrame, key: list[str],
                  order: list[Column], partition_by: str = "checkpoint",
                  quarantine_table: str | None = None) -> None:
-    """Merge ``updates`` into ``table`` so each key keeps its best row.
+    """Merge ``updates`` into a stored table so each key keeps its best row.
 
     Rows with a NULL key part are not merged; with ``quarantine_table`` they
     are added there instead (deduplicated, so a re-run adds nothing).
@@ -59,18 +102,7 @@ def merge_latest(spark: SparkSession, table: str, updates: DataFrame, key: list[
         if table_exists(spark, quarantine_table):
             stored_bad = read_table(spark, quarantine_table)
             bad = bad.select(*stored_bad.columns).unionByName(stored_bad).dropDuplicates()
-        save_table(bad.checkpoint(eager=True), quarantine_table)
-    incoming = updates.where(key_complete(key))
-    if not table_exists(spark, table):
-        save_table(best_per_key(incoming, key, order), table, partition_by)
-        return
-    stored = read_table(spark, table)
-    incoming = incoming.select(*stored.columns)
-    touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
-    if not touched:
-        return
-    current = stored.where(F.col(partition_by).isin(touched))
-    merged = best_per_key(current.unionByName(incoming), key, order).checkpoint(eager=True)
-    (merged.select(*stored.columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-     .parquet(table_path(spark, table)))
+        with Staged(bad) as staged:
+            save_table(staged.read(), quarantine_table)
+    merge_into(spark, table_path(spark, table), updates.where(key_complete(key)), key, order, [partition_by])
+    read_table(spark, table).createOrReplaceTempView(table)

@@ -32,8 +32,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchscope import columns as C
 from matchscope.operators.cohorts import eligible_snapshots
 from matchscope.operators.slicing import wide_progress_slices
-from matchscope.session import ensure_rdd_checkpoint_dir, path_exists, state_path
-from matchscope.sources.merge import best_per_key
+from matchscope.session import path_exists, state_path
+from matchscope.sources.merge import merge_into
 
 ROW_ID = ["time", "matchId", "player_slot", "source_file"]
 
@@ -114,25 +114,14 @@ def latest_version_per_key(spark: SparkSession, stream: DataFrame, paths: Stream
 
     Ties on ``file_modified`` go to the greatest ``source_file``; a version
     arriving after a newer one does not replace it. The table is partitioned
-    by checkpoint and match block; a batch rewrites only the blocks it touches.
+    by match block and checkpoint: new keys are appended, and a batch rewrites
+    only the partitions holding keys it updates.
     """
     order = [F.col("file_modified").desc(), F.col("source_file").desc()]
-    ensure_rdd_checkpoint_dir(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = best_per_key(batch, C.KEY, order).withColumn(
-            "match_block", F.floor(F.col("matchId") / block).cast("bigint")).persist()
-        try:
-            if path_exists(spark, paths.output):
-                blocks = _touched(incoming, "match_block")
-                current = spark.read.parquet(paths.output).where(F.col("match_block").isin(blocks))
-                merged = best_per_key(current.unionByName(incoming), C.KEY, order)
-                merged = merged.checkpoint(eager=True)
-            else:
-                merged = incoming
-            _overwrite_partitions(merged, paths.output, ["match_block", "checkpoint"])
-        finally:
-            incoming.unpersist()
+        incoming = batch.withColumn("match_block", F.floor(F.col("matchId") / block).cast("bigint"))
+        merge_into(spark, paths.output, incoming, C.KEY, order, ["match_block", "checkpoint"])
 
     return stream.writeStream.foreachBatch(upsert)
 
