@@ -66,8 +66,20 @@ def forest_inputs(df: DataFrame, feature_set: str = "full") -> DataFrame:
 
 
 def fit_forest_features(df: DataFrame, feature_set: str = "full") -> tuple[PipelineModel, DataFrame]:
-    """Fit the forest encoders on ``df`` (already cleaned) and return the model and vectors."""
-    model = forest_pipeline(forest_stat_columns(feature_set)).fit(df)
+    """Fit the forest encoders on ``df`` (already cleaned) and return the model and vectors.
+
+    With a single hero the one-hot block has no element (H - 1 = 0), so the
+    vector is time and the statistics alone.
+    """
+    stats = forest_stat_columns(feature_set)
+    pipeline = forest_pipeline(stats)
+    indexer = pipeline.getStages()[0].fit(df)
+    if len(indexer.labelsArray[0]) < 2:
+        assembler = VectorAssembler(inputCols=["time", *stats], outputCol="features")
+        model = PipelineModel(stages=[indexer, assembler])
+    else:
+        model = Pipeline(stages=pipeline.getStages()[1:]).fit(indexer.transform(df))
+        model = PipelineModel(stages=[indexer, *model.stages])
     return model, model.transform(df)
 
 

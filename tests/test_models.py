@@ -100,3 +100,22 @@ def test_run_grid_check(spark, grid):
     assert models.check_depth(30) == 30
     with pytest.raises(ValueError):
         models.check_depth(35)
+
+
+def test_single_hero_scope_has_no_hero_block(spark, snaps):
+    from matchscope.functions.features import forest_feature_vectors
+
+    hero = snaps.where(F.col("hero_name").isNotNull()).groupBy("hero_name").count() \
+        .orderBy(F.col("count").desc(), "hero_name").first()["hero_name"]
+    one = eligible_snapshots(snaps.where(F.col("hero_name") == hero))
+    widths = {len(r["features"]) for r in forest_feature_vectors(one).collect()}
+    assert widths == {1 + 50}
+
+
+def test_configuration_without_settings_is_skipped(spark, snaps):
+    prep = X.prepare_forest_scope("stats", eligible_snapshots(snaps), "full", 0.3, 42)
+    try:
+        row = X.score_forest(spark, prep, None, 25, 42)
+    finally:
+        prep.release()
+    assert row["status"] == "skipped" and row["accuracy"] is None and row["n_rows"] > 0
