@@ -26,7 +26,6 @@ from matchscope.sources.tables import (
 )
 
 ROW_ID = ["time", "matchId", "player_slot", "source_file"]
-SHARE_COLS = ["cnt_per_group", "perc_of_count_total"]
 
 
 def _eligible(spark: SparkSession, data_dir: str) -> DataFrame:
