@@ -418,6 +418,13 @@ def importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.importance_ranking(spark, load_snapshots(spark, data_dir)).ranking
 
 
+def hero_patch_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cramér's V between hero pick and game patch among eligible snapshots."""
+    from matchscope.operators.association import cramers_v
+
+    return cramers_v(_eligible(spark, data_dir), "hero_name", "patch")
+
+
 def association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchscope.operators.association import reduced_frame_associations
 

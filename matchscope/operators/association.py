@@ -198,3 +198,16 @@ ASSOCIATION_MATRIX_SQL = (
     f"WITH r AS ({_reduced_select()}) "
     + " UNION ALL ".join([_pearson_sql(a, b) for a, b in _PAIRS] + [_eta_sql(c) for c in BOOST_NUMERIC])
 )
+
+HERO_PATCH_ASSOCIATION_SQL = (
+    "WITH r AS (SELECT hero_name AS a, patch AS b FROM snapshots WHERE " + ELIGIBLE_PREDICATE_SQL
+    + " AND hero_name IS NOT NULL AND patch IS NOT NULL), "
+    "cells AS (SELECT a, b, count(*) AS o FROM r GROUP BY a, b), "
+    "ra AS (SELECT a, sum(o) AS t FROM cells GROUP BY a), cb AS (SELECT b, sum(o) AS t FROM cells GROUP BY b), "
+    "n AS (SELECT sum(o) AS n FROM cells), "
+    "s AS (SELECT sum(CAST(c.o AS DOUBLE) * c.o * n.n / (ra.t * cb.t)) - max(n.n) AS chi2, max(n.n) AS n, "
+    "(SELECT count(*) FROM ra) AS r, (SELECT count(*) FROM cb) AS k "
+    "FROM cells c JOIN ra USING (a) JOIN cb USING (b), n) "
+    "SELECT 'hero_name' AS col_a, 'patch' AS col_b, 'cramers_v' AS measure, "
+    "CASE WHEN least(r, k) - 1 > 0 THEN sqrt(greatest(chi2, 0.0) / (n * (least(r, k) - 1))) END AS value FROM s"
+)
