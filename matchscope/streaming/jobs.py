@@ -55,8 +55,18 @@ class StreamPaths:
         return cls(f"{base}/output", f"{base}/checkpoint", f"{base}/partials")
 
 
-def snapshot_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Snapshot rows of the Parquet files arriving in ``landing``."""
+def snapshot_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
+                    state_partitions: int | None = None) -> DataFrame:
+    """Snapshot rows of the Parquet files arriving in ``landing``.
+
+    ``state_partitions`` sets how many partitions the stateful aggregations of
+    a new query keep (fixed for the life of its checkpoint). Share reports
+    hold one state row per group, so a handful of partitions is plenty; the
+    stream is then built in a child session so the setting stays local to it.
+    """
+    if state_partitions is not None:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     return (spark.readStream.schema(C.SNAPSHOT_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing))
