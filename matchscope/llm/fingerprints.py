@@ -46,9 +46,13 @@ def merge(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
 
 def resemblance(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
     """Estimated Jaccard similarity of the two shingle sets; 1 if both are empty."""
-    both = merge(a, b, k)
-    shared = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(shared / F.size(both))
+
+    def share(both: Column) -> Column:
+        shared = F.size(F.array_intersect(both, F.array_intersect(a, b)))
+        return F.when(F.size(both) == 0, 1.0).otherwise(shared / F.size(both))
+
+    # One step over a single merged fingerprint, so that it is merged once.
+    return F.get(F.transform(F.array(merge(a, b, k)), share), 0)
 
 
 def distinct_shingles(a: Column, k: int = SKETCH_SIZE) -> Column:

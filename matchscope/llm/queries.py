@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchscope.llm import decontamination, fingerprints, language_id, line_dedup, packing
+from matchscope.llm import decontamination, fingerprints, language_id, line_dedup, ngram_join, packing, warc
+from matchscope.llm.storage import Workspace
+from matchscope.llm.token_counts import TokenCounts
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -17,6 +19,25 @@ def held_out(modulus: int, remainder: int):
     return F.crc32(F.col("doc_id").cast("string")) % modulus == remainder
 
 
+def web_archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back, and say which captures repeat another."""
+    path = f"{Workspace(spark, 'archives').path}/warc"
+    warc.write_archives(read(spark, data_dir, "pages"), path)
+    return warc.capture_index(warc.read_archives(spark, path)).drop("url", "file", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return ngram_join.similar_documents(read(spark, data_dir, "documents"), n=4, percent=85)
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from one batch of all documents."""
+    counts = TokenCounts(spark, Workspace(spark, "token-counts").path)
+    counts.apply(read(spark, data_dir, "documents"), "initial-load")
+    return counts.totals()
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in 2048-token sequences."""
     return packing.pack_documents(read(spark, data_dir, "documents"))
