@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matchscope.llm.components import connected_components
 from matchscope.llm.storage import Workspace
-from matchscope.llm.words import shingle_set, spaced_words
+from matchscope.llm.words import distinct, shingle_set, spaced_words
 
 #: Frequent n-grams that the global order puts last (8 bytes each, in every worker).
 FREQUENT = 1 << 18
@@ -27,6 +27,7 @@ _COUNT_AT_ONCE = 1 << 22
 _EARLY = np.int64(-(1 << 63))
 #: Members of one candidate group that a task compares at most.
 GROUP_MEMBERS = 2_000
+FILTER_BITS = 1 << 24
 
 
 def required_overlap(a, b, percent: int):
@@ -41,10 +42,28 @@ def prefix_length(n: int, percent: int) -> int:
 
 def ngrams(text: str | None, n: int) -> np.ndarray:
     """Sorted distinct 63-bit hashes of a text's word n-grams."""
-    return np.unique(shingle_set(spaced_words(text), n) >> np.uint64(1)).view(np.int64)
+    return distinct(shingle_set(spaced_words(text), n) >> np.uint64(1)).view(np.int64)
 
 
-def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
+class FrequentNgrams:
+    """Says which n-grams are in a sorted list; a table of their low bits rules most others out."""
+
+    def __init__(self, grams: np.ndarray):
+        self.grams = grams
+        self.low = np.zeros(1 << 22, bool)
+        self.low[grams & (len(self.low) - 1)] = True
+
+    def among(self, grams: np.ndarray) -> np.ndarray:
+        found = np.take(self.low, grams & (len(self.low) - 1))
+        maybe = np.flatnonzero(found)
+        if len(maybe):
+            asked = grams[maybe]
+            at = np.minimum(np.searchsorted(self.grams, asked), len(self.grams) - 1)
+            found[maybe] = self.grams[at] == asked
+        return found
+
+
+def frequent_ngrams(docs: DataFrame, n: int) -> FrequentNgrams:
     """N-grams that recur within a task's documents, the most frequent ones overall.
 
     They only shape the global order. Any order gives the same result, but one
@@ -75,16 +94,20 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
         docs.select("text").mapInArrow(recurring, "gram long, times long")
         .groupBy("gram").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "gram").limit(FREQUENT)
     )
-    return np.sort(np.array([r["gram"] for r in rows.select("gram").collect()], np.int64))
+    return FrequentNgrams(np.sort(rows.select("gram").toArrow()["gram"].to_numpy()))
 
 
-def ordered_set(text: str | None, n: int, frequent: np.ndarray) -> np.ndarray:
+def ordered_set(text: str | None, n: int, frequent: FrequentNgrams) -> np.ndarray:
     """A text's n-grams in the global order: negative numbers first, which are all but the frequent."""
     grams = ngrams(text, n)
-    if len(frequent):
-        late = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
-        return np.sort(np.where(late, grams, grams | _EARLY))
-    return grams | _EARLY
+    late = frequent.among(grams)
+    # Both parts are sorted already.
+    return np.concatenate([grams[~late] | _EARLY, grams[late]])
+
+
+def set_id(grams: np.ndarray) -> bytes | None:
+    """Equal for equal sets; none for an empty one."""
+    return hashlib.md5(grams.tobytes()).digest() if len(grams) else None
 
 
 def index_sets(docs: DataFrame, n: int, percent: int, frequent: Broadcast) -> DataFrame:
@@ -96,7 +119,7 @@ def index_sets(docs: DataFrame, n: int, percent: int, frequent: Broadcast) -> Da
             for text in batch.column(1):
                 grams = ordered_set(text.as_py(), n, frequent.value)
                 sizes.append(len(grams))
-                ids.append(hashlib.md5(grams.tobytes()).digest() if len(grams) else None)
+                ids.append(set_id(grams))
                 prefixes.append(grams[: prefix_length(len(grams), percent)] if len(grams) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
@@ -185,6 +208,52 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def within_reach(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that can still be similar, with the number of prefix elements they share.
+
+    ``shared`` has a row for each shared element of each pair, with the sets'
+    sizes and the element's place in both. Behind the last of these places,
+    at most the rest of the smaller remainder can match.
+    """
+    rest = F.least(F.col("a_n") - F.max("a_at"), F.col("b_n") - F.max("b_at")) - 1
+    return (
+        shared.where(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
+        .groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("shared"), rest.alias("rest"))
+        .where((F.col("shared") + F.col("rest")) * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
+        .select("a", "b", "shared")
+    )
+
+
+def sets_of(pairs: DataFrame, unique: DataFrame, docs: DataFrame, n: int, frequent: Broadcast) -> DataFrame:
+    """The full sets (set_id, grams) that the pairs need, computed anew from the texts.
+
+    A table of ``FILTER_BITS`` bits tells tasks which documents matter, so
+    that texts need not be shuffled. A document that it lets through by chance
+    costs its set and changes nothing.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    cells = (
+        unique.join(needed, "set_id", "left_semi").select(F.col("first_doc").alias("doc_id")).select(bit.alias("bit"))
+        .groupBy((F.col("bit") / 64).cast("long").alias("cell"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toArrow()
+    )
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    wanted = docs.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").view(bool))
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.flatnonzero(wanted.value[batch.column(1).to_numpy()])
+            sets = [ordered_set(batch.column(0)[int(row)].as_py(), n, frequent.value) for row in rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_id(s) for s in sets], pa.binary()), pa.array(sets, pa.list_(pa.int64()))],
+                ["set_id", "grams"],
+            )
+
+    return docs.select("text", bit.alias("bit")).mapInArrow(full_sets, "set_id binary, grams array<long>")
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that links of at least ``percent`` % Jaccard similarity connect.
 
@@ -195,7 +264,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     rows that repeat a doc_id are judged by their texts.
 
     Equal sets are joined as one. In the first round each set is compared with
-    one partner only, so that a large group of near copies costs one
+    its likeliest partner only, so that a large group of near copies costs one
     comparison each. The second round compares all remaining candidate pairs
     that the first has not connected.
     """
@@ -205,52 +274,43 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     unique = indexed.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.min(F.struct("n_shingles", "prefix")).alias("set")
     )
-    postings = unique.select("set_id", F.col("set.n_shingles").alias("n"), F.posexplode("set.prefix").alias("at", "gram"))
-    hubs = postings.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other")).where("hub < other")
-    shared = work.keep(postings.join(hubs.drop("other"), "gram"), "shared")
-
-    texts = docs.select("doc_id", "text")
-    active = shared.select("set_id").distinct()
-    wanted = indexed.join(active, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("wanted"))
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [ordered_set(text.as_py(), n, frequent.value) for text in batch.column(1)]
-            same = [hashlib.md5(s.tobytes()).digest() == i.as_py() for s, i in zip(sets, batch.column(0))]
-            kept = [s for s, ok in zip(sets, same) if ok]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).filter(pa.array(same, pa.bool_())), pa.array(kept, pa.list_(pa.int64()))],
-                ["set_id", "grams"],
-            )
-
-    sets = work.keep(
-        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted"))).select("set_id", "text")
-        .mapInArrow(full_sets, "set_id binary, grams array<long>"),
-        "full-sets",
+    unique = work.keep(unique.select("set_id", "first_doc", F.col("set.n_shingles").alias("n"), "set.prefix"), "unique")
+    postings = unique.select("set_id", "n", F.posexplode("prefix").alias("at", "gram"))
+    repeated = postings.groupBy("gram").count().where("count > 1").select("gram")
+    shared = work.keep(postings.join(repeated, "gram"), "shared")
+
+    hubs = shared.groupBy("gram").agg(F.min(F.struct("set_id", "n", "at")).alias("hub"))
+    votes = within_reach(
+        shared.join(hubs, "gram").where("set_id != hub.set_id").select(
+            F.col("hub.set_id").alias("a"), F.col("hub.n").alias("a_n"), F.col("hub.at").alias("a_at"),
+            F.col("set_id").alias("b"), F.col("n").alias("b_n"), F.col("at").alias("b_at"),
+        ), percent,
     )
+    likeliest = votes.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best"))
+    pairs = work.keep(likeliest.select(F.col("best.a").alias("a"), "b"), "pairs-1")
+    sets = work.keep(sets_of(pairs, unique, docs, n, frequent), "full-sets-1")
+    links = work.keep(similar_pairs(pairs, sets, percent), "links-1")
+    work.drop("full-sets-1")
 
-    votes = shared.where("set_id != hub").groupBy("set_id", "hub").count()
-    best = votes.groupBy("set_id").agg(F.max(F.struct("count", "hub")).alias("best"))
-    links = work.keep(similar_pairs(best.select(F.col("best.hub").alias("a"), F.col("set_id").alias("b")), sets, percent), "links-1")
     roots = connected_components(links, work, "first")
-
-    placed = shared.drop("hub").join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "gram", "set_id", "n", "at", F.coalesce("root", "set_id").alias("root")
+    placed = work.keep(
+        shared.join(roots, F.col("set_id") == F.col("node"), "left")
+        .select("gram", "set_id", "n", "at", F.coalesce("root", "set_id").alias("root")),
+        "placed",
     )
-    placed = work.keep(placed, "placed")
-    apart = placed.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("gram")
-    open_ = placed.join(apart, "gram", "left_semi")
-    x = open_.select("gram", *[F.col(c).alias(f"x_{c}") for c in ("set_id", "n", "at", "root")])
-    y = open_.select("gram", *[F.col(c).alias(f"y_{c}") for c in ("set_id", "n", "at", "root")])
-    need = F.ceil((F.col("x_n") + F.col("y_n")) * percent / (100 + percent))
-    left = F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at"))
-    pairs = (
-        x.join(y, "gram").where((F.col("x_root") < F.col("y_root")) & (left >= need))
-        .select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct()
+    apart = placed.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
+    undecided = placed.join(apart.select("gram"), "gram", "left_semi")
+    a, b = (
+        undecided.select("gram", F.col("set_id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("n", "at", "root")])
+        for x in "ab"
     )
-    more = work.keep(similar_pairs(work.keep(pairs, "pairs"), sets, percent), "links-2")
+    pairs = work.keep(within_reach(a.join(b, "gram").where("a_root < b_root"), percent).select("a", "b"), "pairs-2")
+    sets = work.keep(sets_of(pairs, unique, docs, n, frequent), "full-sets-2")
+    more = work.keep(similar_pairs(pairs, sets, percent), "links-2")
+    work.drop("full-sets-2")
+
     roots = connected_components(links.union(more), work, "all")
-    grouped = unique.select("set_id", "first_doc").join(roots, F.col("set_id") == F.col("node"), "left").select(
+    grouped = unique.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_doc", F.coalesce("root", "set_id").alias("root")
     )
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))

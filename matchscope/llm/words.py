@@ -27,6 +27,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values (for a few thousand integers much faster than numpy's unique)."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 class WordHasher:
     """Hashes words: runs of bytes other than ``separators``, with A-Z in lower case."""
 
@@ -37,12 +43,16 @@ class WordHasher:
         self.value[65:91] = self.value[97:123]
 
     def _block(self, raw: np.ndarray) -> np.ndarray:
-        up, down = powers(max(len(raw) + 1, BLOCK))
-        edges = np.flatnonzero(np.diff(self.in_word[raw].view(np.int8), prepend=0, append=0))
+        up, down = powers(max(len(raw), BLOCK))
+        inside = np.take(self.in_word, raw)
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        edges = np.concatenate([[0] if inside[0] else [], edges, [len(raw)] if inside[-1] else []]).astype(np.int64)
         start, end = edges[::2], edges[1::2]
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(self.value[raw] * up[: len(raw)], out=sums[1:])
-        return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+        terms = np.take(self.value, raw)
+        terms *= up[: len(raw)]
+        sums = np.cumsum(terms)
+        before = np.where(start > 0, sums[start - 1], np.uint64(0))
+        return mix((sums[end - 1] - before) * down[start] + (end - start).astype(np.uint64))
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Hashes of all words in order. Long texts are hashed in blocks that end between words."""
@@ -72,4 +82,4 @@ def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
     h = words[: len(words) - size + 1] + np.uint64(size)
     for k in range(1, size):
         h = mix(h) + words[k : len(words) - size + 1 + k]
-    return np.unique(mix(h))
+    return distinct(mix(h))
