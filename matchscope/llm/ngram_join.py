@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchscope.llm.components import connected_components
@@ -208,20 +208,14 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def within_reach(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that can still be similar, with the number of prefix elements they share.
+def in_reach(percent: int) -> Column:
+    """Whether a shared element can be the first that the similar sets a and b share.
 
-    ``shared`` has a row for each shared element of each pair, with the sets'
-    sizes and the element's place in both. Behind the last of these places,
-    at most the rest of the smaller remainder can match.
+    From the first one on, the smaller remainder must hold all the overlap
+    that the two sizes need.
     """
-    rest = F.least(F.col("a_n") - F.max("a_at"), F.col("b_n") - F.max("b_at")) - 1
-    return (
-        shared.where(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
-        .groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("shared"), rest.alias("rest"))
-        .where((F.col("shared") + F.col("rest")) * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
-        .select("a", "b", "shared")
-    )
+    left = F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
+    return left * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent
 
 
 def sets_of(pairs: DataFrame, unique: DataFrame, docs: DataFrame, n: int, frequent: Broadcast) -> DataFrame:
@@ -279,12 +273,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     repeated = postings.groupBy("gram").count().where("count > 1").select("gram")
     shared = work.keep(postings.join(repeated, "gram"), "shared")
 
-    hubs = shared.groupBy("gram").agg(F.min(F.struct("set_id", "n", "at")).alias("hub"))
-    votes = within_reach(
+    # The text that others were copied from has no elements of its own, so it shares the most.
+    common = shared.groupBy("gram").agg(F.count("*").alias("sharers"))
+    weights = shared.join(common, "gram").groupBy("set_id").agg(F.sum("sharers").alias("weight"))
+    hubs = shared.join(weights, "set_id").groupBy("gram").agg(
+        F.max(F.struct("weight", "set_id", "n", "at")).alias("hub")
+    )
+    votes = (
         shared.join(hubs, "gram").where("set_id != hub.set_id").select(
             F.col("hub.set_id").alias("a"), F.col("hub.n").alias("a_n"), F.col("hub.at").alias("a_at"),
             F.col("set_id").alias("b"), F.col("n").alias("b_n"), F.col("at").alias("b_at"),
-        ), percent,
+        )
+        .where(in_reach(percent)).groupBy("a", "b").agg(F.count("*").alias("shared"))
     )
     likeliest = votes.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best"))
     pairs = work.keep(likeliest.select(F.col("best.a").alias("a"), "b"), "pairs-1")
@@ -304,7 +304,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         undecided.select("gram", F.col("set_id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("n", "at", "root")])
         for x in "ab"
     )
-    pairs = work.keep(within_reach(a.join(b, "gram").where("a_root < b_root"), percent).select("a", "b"), "pairs-2")
+    met = a.join(b, "gram").where((F.col("a_root") < F.col("b_root")) & in_reach(percent))
+    pairs = work.keep(met.select("a", "b").distinct(), "pairs-2")
     sets = work.keep(sets_of(pairs, unique, docs, n, frequent), "full-sets-2")
     more = work.keep(similar_pairs(pairs, sets, percent), "links-2")
     work.drop("full-sets-2")
