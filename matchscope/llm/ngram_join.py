@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchscope.llm.bit_table import bit_table
 from matchscope.llm.components import connected_components
 from matchscope.llm.storage import Workspace
 from matchscope.llm.words import distinct, shingle_set, spaced_words
@@ -27,7 +28,6 @@ _COUNT_AT_ONCE = 1 << 22
 _EARLY = np.int64(-(1 << 63))
 #: Members of one candidate group that a task compares at most.
 GROUP_MEMBERS = 2_000
-FILTER_BITS = 1 << 24
 
 
 def required_overlap(a, b, percent: int):
@@ -221,31 +221,25 @@ def in_reach(percent: int) -> Column:
 def sets_of(pairs: DataFrame, unique: DataFrame, docs: DataFrame, n: int, frequent: Broadcast) -> DataFrame:
     """The full sets (set_id, grams) that the pairs need, computed anew from the texts.
 
-    A table of ``FILTER_BITS`` bits tells tasks which documents matter, so
-    that texts need not be shuffled. A document that it lets through by chance
+    A table of bits tells tasks which documents matter, so that texts need
+    not be shuffled. A document that it lets through by chance
     costs its set and changes nothing.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    place = F.xxhash64("doc_id")
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    cells = (
-        unique.join(needed, "set_id", "left_semi").select(F.col("first_doc").alias("doc_id")).select(bit.alias("bit"))
-        .groupBy((F.col("bit") / 64).cast("long").alias("cell"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toArrow()
-    )
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    wanted = docs.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").view(bool))
+    ids = unique.join(needed, "set_id", "left_semi").select(F.col("first_doc").alias("doc_id"))
+    wanted = bit_table(ids.select(place.alias("value")))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.flatnonzero(wanted.value[batch.column(1).to_numpy()])
+            rows = np.flatnonzero(wanted.value[batch.column(1).to_numpy() & (len(wanted.value) - 1)])
             sets = [ordered_set(batch.column(0)[int(row)].as_py(), n, frequent.value) for row in rows]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_id(s) for s in sets], pa.binary()), pa.array(sets, pa.list_(pa.int64()))],
                 ["set_id", "grams"],
             )
 
-    return docs.select("text", bit.alias("bit")).mapInArrow(full_sets, "set_id binary, grams array<long>")
+    return docs.select("text", place.alias("place")).mapInArrow(full_sets, "set_id binary, grams array<long>")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

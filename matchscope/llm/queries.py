@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchscope.llm import decontamination, fingerprints, language_id, line_dedup, ngram_join, packing, warc
+from matchscope.llm import (
+    decontamination,
+    fingerprints,
+    language_id,
+    line_dedup,
+    ngram_join,
+    packing,
+    substring_dedup,
+    warc,
+)
 from matchscope.llm.storage import Workspace
 from matchscope.llm.token_counts import TokenCounts
 
@@ -69,6 +78,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recurring_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without 400-byte strings that occur again anywhere."""
+    cut = substring_dedup.remove_recurring_passages(read(spark, data_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness."""
     prints = fingerprints.fingerprint_documents(read(spark, data_dir, "documents"))
