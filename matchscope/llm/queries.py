@@ -10,6 +10,7 @@ from matchscope.llm import (
     fingerprints,
     language_id,
     line_dedup,
+    lm_scoring,
     ngram_join,
     packing,
     substring_dedup,
@@ -35,6 +36,11 @@ def web_archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.capture_index(warc.read_archives(spark, path)).drop("url", "file", "offset")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them is never learnt from."""
+    return lm_scoring.score_documents(read(spark, data_dir, "documents"), held_out(7, 2))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return ngram_join.similar_documents(read(spark, data_dir, "documents"), n=4, percent=85)
