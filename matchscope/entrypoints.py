@@ -23,6 +23,7 @@ from matchscope.sources.tables import (
     read_exported_csv,
     read_slice,
     read_table,
+    save_table,
 )
 
 ROW_ID = ["time", "matchId", "player_slot", "source_file"]
@@ -150,7 +151,7 @@ def export_long_matches_csv(spark: SparkSession, data_dir: str, target: str | No
     target = target or fresh_path(spark, "exports", "long_matches")
     rows = cohorts.long_matches(load_snapshots(spark, data_dir)).select(*C.RAW, "checkpoint")
     export_csv(rows, target)
-    back = read_exported_csv(spark, target, C.RAW_SCHEMA)
+    back = read_exported_csv(spark, target, rows.schema)
     return back.select(*C.KEY, "checkpoint", "match_total_duration", "kills", "gold_earned")
 
 
@@ -413,9 +414,12 @@ def network_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features by importance; the hold-out R² of the forest goes to the table ``importance_holdout``."""
     from matchscope.plans import experiments as X
 
-    return X.importance_ranking(spark, load_snapshots(spark, data_dir)).ranking
+    result = X.importance_ranking(spark, load_snapshots(spark, data_dir))
+    save_table(spark.createDataFrame([(result.holdout_r2,)], "holdout_r2 double"), "importance_holdout")
+    return result.ranking
 
 
 def hero_patch_association(spark: SparkSession, data_dir: str) -> DataFrame:

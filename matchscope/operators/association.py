@@ -124,7 +124,8 @@ def cramers_v(df: DataFrame, a: str, b: str) -> DataFrame:
     cols = cells.groupBy(b).agg(F.sum("o").alias("col_total"))
     n = F.sum("o").over(Window.partitionBy())
     joined = cells.join(rows, a).join(cols, b).withColumn("n", n)
-    ratio = F.col("o") * F.col("o") * F.col("n") / (F.col("row_total") * F.col("col_total"))
+    observed = F.col("o").cast("double")
+    ratio = observed * observed * F.col("n") / (F.col("row_total").cast("double") * F.col("col_total"))
     summary = joined.agg(
         (F.sum(ratio) - F.max("n")).alias("chi2"), F.max("n").alias("n"),
         F.countDistinct(a).alias("r"), F.countDistinct(b).alias("c"),

@@ -95,7 +95,7 @@ class IncrementalIngest:
 
 
 def incremental_ingest(spark: SparkSession, where: IncrementalIngest, files_per_batch: int = 100,
-                       max_file_age: str = "3650d") -> None:
+                       max_file_age: str = "36500d") -> None:
     """Load every file of the landing folder not loaded before, then stop.
 
     Each run processes what has arrived (several micro-batches of at most

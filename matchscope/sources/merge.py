@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchscope.session import Staged, ensure_rdd_checkpoint_dir, path_exists
-from matchscope.sources.tables import read_table, save_table, table_path
+from matchscope.sources.tables import declared_schema, read_table, save_table, table_path
 
 
 def best_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
@@ -61,7 +61,9 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: list[st
         if not path_exists(spark, path):
             cached.write.mode("append").partitionBy(*partition_by).parquet(path)
             return
-        stored = spark.read.parquet(path)
+        # Declared types: a partition value such as 300 would otherwise be read as a number.
+        schema = declared_schema(cached.schema, partition_by)
+        stored = spark.read.schema(schema).parquet(path)
         best = cached.select(*stored.columns)
         touched = [tuple(r) for r in best.select(*partition_by).distinct().collect()]
         stored_keys = stored.where(_partition_filter(touched, partition_by)).select(*key).distinct()
@@ -72,7 +74,7 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: list[st
         if rewrite:
             # Re-read after the append so the rewrite keeps the rows just added;
             # the merged rows are materialised before their partitions are replaced.
-            current = spark.read.parquet(path).where(_partition_filter(rewrite, partition_by))
+            current = spark.read.schema(schema).parquet(path).where(_partition_filter(rewrite, partition_by))
             with Staged(best_per_key(current.unionByName(known), key, order)) as merged:
                 (merged.read().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(*partition_by).parquet(path))

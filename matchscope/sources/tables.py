@@ -7,8 +7,11 @@ slice reads only its folder.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchscope import columns as C
 from matchscope.operators.cohorts import long_matches
@@ -30,9 +33,19 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
+def declared_schema(schema: T.StructType, partition_by: list[str]) -> T.StructType:
+    """The schema in the order in which a partitioned table is read: partition columns last."""
+    return T.StructType([f for f in schema if f.name not in partition_by]
+                        + [schema[c] for c in partition_by])
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A stored table, with partition columns discovered from its folders."""
-    return spark.read.parquet(table_path(spark, name))
+    """A stored table with the column types it was saved with, also if it has no rows."""
+    path = table_path(spark, name)
+    if not path_exists(spark, f"{path}.schema"):
+        return spark.read.parquet(path)
+    stated = spark.read.text(f"{path}.schema").first()[0]
+    return spark.read.schema(T.StructType.fromJson(json.loads(stated))).parquet(path)
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | str | None = None,
@@ -44,10 +57,15 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | str | None =
     as a temporary view of the same name for SQL access.
     """
     spark = df.sparkSession
-    writer = df.write.mode(mode).format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.save(table_path(spark, name))
+    folders = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    path = table_path(spark, name)
+    if folders:
+        # Rows of one folder meet in few tasks, so that it gets few files; large folders are split.
+        df.hint("rebalance", *folders).write.mode(mode).partitionBy(*folders).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+    stated = json.dumps(declared_schema(df.schema, folders).jsonValue())
+    spark.createDataFrame([(stated,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}.schema")
     read_table(spark, name).createOrReplaceTempView(name)
     return name
 
@@ -68,14 +86,17 @@ def read_slice(spark: SparkSession, table: str, start_pct: int, min_duration: in
 def export_csv(df: DataFrame, path: str, partition_by: str = "checkpoint") -> str:
     """Write rows as comma-separated CSV with a header, one folder per checkpoint.
 
-    Fails when the target exists. Timestamps keep their microseconds so that
-    values read back unchanged.
+    The files hold every column, ``partition_by`` too. Fails when the target
+    exists. Text keeps its leading and trailing spaces, and timestamps keep
+    their microseconds, so that values read back unchanged.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"export target already exists: {path}")
-    (df.write.mode("errorifexists").partitionBy(partition_by)
+    (df.withColumn("folder", F.col(partition_by)).hint("rebalance", "folder")
+     .write.mode("errorifexists").partitionBy("folder")
      .option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
     return path
@@ -86,4 +107,4 @@ def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("header", True)
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .option("enforceSchema", False)
-            .csv(path))
+            .csv(path).drop("folder"))

@@ -39,7 +39,11 @@ ROW_ID = ["time", "matchId", "player_slot", "source_file"]
 
 # Matches whose ids share this quotient land in the same storage block; ids
 # rise with match start, so a batch of recent files touches few blocks.
-MATCH_BLOCK = 100_000
+# A block of this many ids holds about two million snapshot rows.
+MATCH_BLOCK = 50_000_000
+
+# Spark skips files much older than the newest one it has seen; no file may be that old.
+ANY_FILE_AGE = "36500d"
 
 
 @dataclass
@@ -69,6 +73,7 @@ def snapshot_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
         spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     return (spark.readStream.schema(C.SNAPSHOT_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", ANY_FILE_AGE)
             .parquet(landing))
 
 
@@ -131,7 +136,7 @@ def latest_version_per_key(spark: SparkSession, stream: DataFrame, paths: Stream
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incoming = batch.withColumn("match_block", F.floor(F.col("matchId") / block).cast("bigint"))
-        merge_into(spark, paths.output, incoming, C.KEY, order, ["match_block", "checkpoint"])
+        merge_into(spark, paths.output, incoming, C.KEY, order, ["match_block"])
 
     return stream.writeStream.foreachBatch(upsert)
 
@@ -207,6 +212,11 @@ def arrivals_per_hour(spark: SparkSession, stream: DataFrame, paths: StreamPaths
 
 # Late files --------------------------------------------------------------------------------
 
+#: Declared, since a result without late files holds no file to read the columns from.
+LATE_FILES_SCHEMA = ("matchId long, source_file string, checkpoint string, file_modified timestamp, "
+                     "first_seen timestamp, lateness_seconds long, match_block long")
+
+
 def late_files(spark: SparkSession, stream: DataFrame, paths: StreamPaths, threshold_seconds: int = 86400,
                block: int = MATCH_BLOCK) -> DataStreamWriter:
     """Files written more than ``threshold_seconds`` after the first file of the same match.
