@@ -110,26 +110,39 @@ def set_id(grams: np.ndarray) -> bytes | None:
     return hashlib.md5(grams.tobytes()).digest() if len(grams) else None
 
 
+def parity_bits(grams: np.ndarray) -> np.ndarray:
+    """Whether an odd number of elements falls in each of about as many slots as there are elements.
+
+    Two sets differ in at least as many elements as these bits differ. The
+    slots are the low bits of the hashes, and their number is a power of two,
+    at least 64; both halves together (exclusive or) are the bits for half as many.
+    """
+    slots = 64 << max(0, (len(grams) - 1).bit_length() - 6)
+    odd = np.bincount(grams & (slots - 1), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def index_sets(docs: DataFrame, n: int, percent: int, frequent: Broadcast) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets, null for empty ones) and the set's prefix."""
+    """doc_id, n_shingles, set_id (equal for equal sets, null for empty ones), the set's prefix and parity bits."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, prefixes = [], [], []
+            sizes, ids, prefixes, parities = [], [], [], []
             for text in batch.column(1):
                 grams = ordered_set(text.as_py(), n, frequent.value)
                 sizes.append(len(grams))
                 ids.append(set_id(grams))
                 prefixes.append(grams[: prefix_length(len(grams), percent)] if len(grams) else [])
+                parities.append(parity_bits(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "prefix"],
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "prefix", "parity"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        index, f"doc_id {id_type}, n_shingles long, set_id binary, prefix array<long>"
+        index, f"doc_id {id_type}, n_shingles long, set_id binary, prefix array<long>, parity array<long>"
     )
 
 
@@ -166,18 +179,51 @@ class TrieWalk:
         return depth == len(other) and have >= need
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the candidate pairs (a, b), those whose sets are similar.
-
-    The partners b of each a form a group, split if it is large; its sets are
-    sorted, which is the order of a prefix tree's leaves, and a's set is
-    compared with them in one walk.
-    """
+def candidate_groups(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The partners b of each a as groups (a, part, b), split if they are large, and all (a, part)."""
     group_sizes = pairs.groupBy("a").agg((F.count("*") / GROUP_MEMBERS).cast("long").alias("splits"))
     members = pairs.join(group_sizes, "a").select(
         "a", F.pmod(F.xxhash64("b"), F.col("splits") + 1).alias("part"), "b"
     )
-    queries = group_sizes.select("a", F.explode(F.sequence(F.lit(0).cast("long"), "splits")).alias("part"))
+    return members, group_sizes.select("a", F.explode(F.sequence(F.lit(0).cast("long"), "splits")).alias("part"))
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    """In how many parity bits two sets differ; null if one has over twice as many slots as the other."""
+
+    def either(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+
+    def as_short_as(x: Column, y: Column) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        return F.when(F.size(x) > F.size(y), either(F.slice(x, 1, half), F.slice(x, half + 1, half))).otherwise(x)
+
+    return F.aggregate(either(as_short_as(a, b), as_short_as(b, a)), F.lit(0), lambda n, bits: n + F.bit_count(bits))
+
+
+def close_enough(pairs: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
+    """The candidate pairs without those whose parity bits alone show too many differences.
+
+    Similar sets of a and b elements differ in at most (a + b) (100 - percent) / (100 + percent).
+    """
+    members, queries = candidate_groups(pairs)
+    of_a, of_b = (unique.select(F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("parity").alias(f"{x}_parity"))
+                  for x in "ab")
+    allowed = (F.col("a_n") + F.col("b_n")) * (100 - percent)
+    possible = differing_bits(F.col("a_parity"), F.col("b_parity")) * (100 + percent) <= allowed
+    return (
+        members.join(of_b, "b").join(queries.join(of_a, "a"), ["a", "part"])
+        .where(F.coalesce(possible, F.lit(True))).select("a", "b")
+    )
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of the candidate pairs (a, b), those whose sets are similar.
+
+    The sets of a group are sorted, which is the order of a prefix tree's
+    leaves, and a's set is compared with them in one walk.
+    """
+    members, queries = candidate_groups(pairs)
     rows = (
         members.join(sets.withColumnRenamed("set_id", "b"), "b").select("a", "part", "b", "grams")
         .unionByName(queries.join(sets.withColumnRenamed("set_id", "a"), "a")
@@ -254,15 +300,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     Equal sets are joined as one. In the first round each set is compared with
     its likeliest partner only, so that a large group of near copies costs one
     comparison each. The second round compares all remaining candidate pairs
-    that the first has not connected.
+    that the first has not connected. Full sets are made and shuffled only for
+    pairs that their parity bits do not rule out.
     """
     work = Workspace(docs.sparkSession, "ngram-join")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, n))
     indexed = work.keep(index_sets(docs, n, percent, frequent), "sets")
     unique = indexed.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.min(F.struct("n_shingles", "prefix")).alias("set")
+        F.min("doc_id").alias("first_doc"), F.min(F.struct("n_shingles", "prefix", "parity")).alias("set")
+    )
+    unique = work.keep(
+        unique.select("set_id", "first_doc", F.col("set.n_shingles").alias("n"), "set.prefix", "set.parity"), "unique"
     )
-    unique = work.keep(unique.select("set_id", "first_doc", F.col("set.n_shingles").alias("n"), "set.prefix"), "unique")
     postings = unique.select("set_id", "n", F.posexplode("prefix").alias("at", "gram"))
     repeated = postings.groupBy("gram").count().where("count > 1").select("gram")
     shared = work.keep(postings.join(repeated, "gram"), "shared")
@@ -281,7 +330,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         .where(in_reach(percent)).groupBy("a", "b").agg(F.count("*").alias("shared"))
     )
     likeliest = votes.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best"))
-    pairs = work.keep(likeliest.select(F.col("best.a").alias("a"), "b"), "pairs-1")
+    partners = work.keep(likeliest.select(F.col("best.a").alias("a"), "b"), "partners")
+    pairs = work.keep(close_enough(partners, unique, percent), "pairs-1")
     sets = work.keep(sets_of(pairs, unique, docs, n, frequent), "full-sets-1")
     links = work.keep(similar_pairs(pairs, sets, percent), "links-1")
     work.drop("full-sets-1")
@@ -299,7 +349,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         for x in "ab"
     )
     met = a.join(b, "gram").where((F.col("a_root") < F.col("b_root")) & in_reach(percent))
-    pairs = work.keep(met.select("a", "b").distinct(), "pairs-2")
+    met = work.keep(met.select("a", "b").distinct(), "met")
+    pairs = work.keep(close_enough(met, unique, percent), "pairs-2")
     sets = work.keep(sets_of(pairs, unique, docs, n, frequent), "full-sets-2")
     more = work.keep(similar_pairs(pairs, sets, percent), "links-2")
     work.drop("full-sets-2")
@@ -310,7 +361,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     )
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     of_set = grouped.join(smallest, "root").select("set_id", "component_id")
-    return indexed.drop("prefix").join(of_set, "set_id", "left").select(
+    return indexed.drop("prefix", "parity").join(of_set, "set_id", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
