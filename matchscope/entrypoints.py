@@ -24,6 +24,7 @@ from matchscope.sources.tables import (
     read_slice,
     read_table,
     save_table,
+    table_path,
 )
 
 ROW_ID = ["time", "matchId", "player_slot", "source_file"]
@@ -104,11 +105,9 @@ def split_column_families(spark: SparkSession, data_dir: str, prefix: str = "sna
 
 
 def build_union_repository(spark: SparkSession, data_dir: str,
-                           filtered_table: str = "repository_input",
                            table: str = "union_repository") -> DataFrame:
-    """Filter per checkpoint, stack the checkpoints into one repository table, report its size."""
-    jobs.filter_eligible(spark, load_snapshots(spark, data_dir), filtered_table)
-    repo = jobs.build_repository(spark, filtered_table, table)
+    """Store the eligible rows of all checkpoints as one repository table; log its size and first rows."""
+    repo = jobs.build_repository(spark, [load_snapshots(spark, data_dir)], table)
     return read_table(spark, repo.table).select(
         *C.KEY, "checkpoint", "source_file", "match_total_duration")
 
@@ -348,9 +347,11 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_single_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of one forest on all eligible rows; the fitted model is kept as ``forest_model`` in the warehouse."""
     from matchscope.plans import experiments as X
 
-    return X.forest_single(spark, load_snapshots(spark, data_dir), _grid(spark, data_dir))
+    return X.forest_single(spark, load_snapshots(spark, data_dir), _grid(spark, data_dir),
+                           model_path=table_path(spark, "forest_model"))
 
 
 def forest_by_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:

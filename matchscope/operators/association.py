@@ -1,8 +1,7 @@
 """Pairwise association between the columns of a statistics frame.
 
 * Two numeric columns: Pearson r over the rows where both are finite
-  (pairwise deletion), from mean-shifted moments grouped by missing-value
-  pattern, in one pass.
+  (pairwise deletion), from mean-shifted moments of each pair, in one pass.
 * A numeric column against a nominal one: the correlation ratio
   η = sqrt(between-group SS / total SS), from per-group counts, means and
   variances (one aggregate with one row per group).
@@ -12,8 +11,11 @@ A constant column gives NULL, never a division error.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,65 +24,56 @@ from matchscope.functions.features import BOOST_NUMERIC
 from matchscope.operators.cohorts import ELIGIBLE_PREDICATE_SQL
 from matchscope.operators.profiles import finite
 
-# A frame whose missing values form more patterns than this is not a
-# statistics table; the per-pattern sums below would stop being small.
-MAX_MISSING_PATTERNS = 100_000
-
 
 def pearson_pairs(df: DataFrame, numeric: list[str]) -> DataFrame:
     """Pearson r of every unordered pair of numeric columns (pairwise deletion).
 
-    Rows are grouped by which columns are finite; per group one aggregate
-    accumulates counts, sums, squares and cross-products of mean-shifted
-    values (shifting removes the cancellation of raw moments). A pair's
-    moments are then the sums over the groups where both columns are
-    present. The grouped sums are bounded by the number of missing-value
-    patterns and the square of the column count, never by the row count.
+    Every batch of rows gives, for each pair of columns, the moments over the
+    rows that have both, as products of whole matrices; these are added up by
+    pair. Values are shifted by their column's mean first, which removes the
+    cancellation of raw moments. A column that is constant over the pair's
+    rows has no correlation (NULL).
     """
-    import numpy as np
-
-    k = len(numeric)
-    means = df.agg(*[F.avg(finite(c)).alias(f"m{i}") for i, c in enumerate(numeric)]).first()
-    shift = [means[f"m{i}"] or 0.0 for i in range(k)]
-    x = [finite(c) - F.lit(float(shift[i])) for i, c in enumerate(numeric)]
-    z = [F.coalesce(v, F.lit(0.0)) for v in x]
-    pattern = F.concat(*[F.when(v.isNotNull(), F.lit("1")).otherwise(F.lit("0")) for v in x])
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(z[i]).alias(f"s{i}") for i in range(k)]
-    aggs += [F.sum(z[i] * z[i]).alias(f"q{i}") for i in range(k)]
-    aggs += [F.sum(z[i] * z[j]).alias(f"p{i}_{j}") for i, j in combinations(range(k), 2)]
-    aggs += [F.min(x[i]).alias(f"lo{i}") for i in range(k)]
-    aggs += [F.max(x[i]).alias(f"hi{i}") for i in range(k)]
-    groups = df.groupBy(pattern.alias("pattern")).agg(*aggs)
-    rows = groups.limit(MAX_MISSING_PATTERNS + 1).collect()
-    if len(rows) > MAX_MISSING_PATTERNS:
-        raise ValueError("too many missing-value patterns for pairwise moments")
-    out = []
-    for i, j in combinations(range(k), 2):
-        n = sa = sb = qa = qb = pab = 0.0
-        lo_a = lo_b = float("inf")
-        hi_a = hi_b = float("-inf")
-        for r in rows:
-            pat = r["pattern"]
-            if pat[i] == "1" and pat[j] == "1":
-                lo_a, hi_a = min(lo_a, r[f"lo{i}"]), max(hi_a, r[f"hi{i}"])
-                lo_b, hi_b = min(lo_b, r[f"lo{j}"]), max(hi_b, r[f"hi{j}"])
-                n += r["n"]
-                sa += r[f"s{i}"]
-                sb += r[f"s{j}"]
-                qa += r[f"q{i}"]
-                qb += r[f"q{j}"]
-                pab += r[f"p{i}_{j}"]
-        value = None
-        if n > 0:
-            va, vb = qa / n - (sa / n) ** 2, qb / n - (sb / n) ** 2
-            cov = pab / n - (sa / n) * (sb / n)
-            # A column constant over the pair's rows has no correlation.
-            if lo_a < hi_a and lo_b < hi_b and va > 0 and vb > 0:
-                value = float(np.clip(cov / np.sqrt(va * vb), -1.0, 1.0))
-        a, b = sorted([numeric[i], numeric[j]], key=lambda t: t.encode("utf-8"))
-        out.append((a, b, "pearson", value))
-    return df.sparkSession.createDataFrame(out, "col_a string, col_b string, measure string, value double")
+    if len(numeric) < 2:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, measure string, value double")
+    means = df.agg(*[F.avg(finite(c)) for c in numeric]).first()
+    shifted = df.select(*[(finite(c) - F.lit(float(m or 0.0))).alias(f"x{i}")
+                          for i, (c, m) in enumerate(zip(numeric, means))])
+    a, b = np.triu_indices(len(numeric), 1)
+    names = ["n", "sum_a", "sum_b", "sq_a", "sq_b", "product", "min_a", "max_a", "min_b", "max_b"]
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = np.column_stack([column.to_numpy(zero_copy_only=False).astype(float) for column in batch.columns])
+            here = ~np.isnan(x)
+            z, one = np.where(here, x, 0.0), here.astype(float)
+            total, square = z.T @ one, (z * z).T @ one
+            # Extremes of every column over the rows that have column j.
+            least = np.stack([np.where(here & here[:, [j]], x, np.inf).min(axis=0) for j in range(x.shape[1])], axis=1)
+            most = np.stack([np.where(here & here[:, [j]], x, -np.inf).max(axis=0) for j in range(x.shape[1])], axis=1)
+            values = [(one.T @ one)[a, b], total[a, b], total[b, a], square[a, b], square[b, a], (z.T @ z)[a, b],
+                      least[a, b], most[a, b], least[b, a], most[b, a]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(a))), *map(pa.array, values)], ["pair", *names])
+
+    merge = {"min": F.min, "max": F.max}
+    sums = shifted.mapInArrow(moments, "pair long, " + ", ".join(f"{c} double" for c in names)).groupBy("pair").agg(
+        *[merge.get(c[:3], F.sum)(c).alias(c) for c in names]
+    )
+    n = F.col("n")
+    var_a, var_b = (F.col(f"sq_{x}") / n - F.pow(F.col(f"sum_{x}") / n, 2) for x in "ab")
+    cov = F.col("product") / n - F.col("sum_a") / n * F.col("sum_b") / n
+    varies = (n > 0) & (F.col("min_a") < F.col("max_a")) & (F.col("min_b") < F.col("max_b"))
+    r = F.when(varies, F.try_divide(cov, F.sqrt(F.greatest(var_a * var_b, F.lit(0.0)))))
+    pairs = df.sparkSession.createDataFrame(
+        [(k, *sorted([numeric[i], numeric[j]])) for k, (i, j) in enumerate(zip(a.tolist(), b.tolist()))],
+        "pair long, col_a string, col_b string",
+    )
+    return pairs.join(sums, "pair", "left").select(
+        "col_a", "col_b", F.lit("pearson").alias("measure"),
+        F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))).alias("value"),
+    )
 
 
 def correlation_ratios(df: DataFrame, numeric: list[str], nominal: str) -> DataFrame:

@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchscope import columns as C
 from matchscope.operators.cohorts import abilities_view, eligible_snapshots, items_view, preview, stats_view
 from matchscope.operators.profiles import latest_version
-from matchscope.operators.slicing import NARROW, WIDE, progress_slices
+from matchscope.operators.slicing import NARROW, progress_slices
 from matchscope.sources.tables import read_table, save_table
 
 log = logging.getLogger(__name__)
@@ -32,21 +31,16 @@ def filter_eligible(spark: SparkSession, snapshots: DataFrame, table: str) -> Da
 def split_families(spark: SparkSession, eligible: DataFrame, prefix: str) -> dict[str, DataFrame]:
     """Store the statistics, ability-upgrade and inventory families of the same rows.
 
-    The three writes read one cached copy of the eligible rows, so the input
-    is scanned once however many families are written.
+    Each write scans only the columns of its own family.
     """
-    eligible = eligible.persist()
-    try:
-        names = {
-            "stats": f"{prefix}_stats",
-            "abilities": f"{prefix}_abilities",
-            "items": f"{prefix}_items",
-        }
-        save_table(stats_view(eligible), names["stats"], "checkpoint")
-        save_table(abilities_view(eligible), names["abilities"], "checkpoint")
-        save_table(items_view(eligible), names["items"], "checkpoint")
-    finally:
-        eligible.unpersist()
+    names = {
+        "stats": f"{prefix}_stats",
+        "abilities": f"{prefix}_abilities",
+        "items": f"{prefix}_items",
+    }
+    save_table(stats_view(eligible), names["stats"], "checkpoint")
+    save_table(abilities_view(eligible), names["abilities"], "checkpoint")
+    save_table(items_view(eligible), names["items"], "checkpoint")
     return {k: read_table(spark, v) for k, v in names.items()}
 
 
@@ -62,17 +56,13 @@ class Repository:
     preview: DataFrame
 
 
-def build_repository(spark: SparkSession, filtered_table: str, table: str) -> Repository:
-    """Stack every checkpoint of a filtered table into one repository table.
+def build_repository(spark: SparkSession, deliveries: list[DataFrame], table: str) -> Repository:
+    """Stack the eligible rows of all deliveries into one repository table, written once.
 
-    Each checkpoint is a partition-pruned scan of its own folder, so the
-    union reads the input exactly once. The row count comes from the
-    written table; the preview is a top-20 in key order.
+    The row count comes from the written table; the preview is a top-20 in
+    key order.
     """
-    checkpoints = [r[0] for r in read_table(spark, filtered_table).select("checkpoint").distinct().collect()]
-    frames = [read_table(spark, filtered_table).where(F.col("checkpoint") == F.lit(c)) for c in sorted(checkpoints)]
-    stacked = union_frames(frames) if frames else read_table(spark, filtered_table)
-    save_table(stacked, table, "checkpoint")
+    save_table(union_frames([eligible_snapshots(rows) for rows in deliveries]), table, "checkpoint")
     stored = read_table(spark, table)
     rows = stored.count()
     first = preview(stored, 20)
@@ -88,10 +78,6 @@ def save_slices(spark: SparkSession, eligible: DataFrame, table: str, width: int
     return read_table(spark, table)
 
 
-def save_wide_slices(spark: SparkSession, eligible: DataFrame, table: str) -> DataFrame:
-    return save_slices(spark, eligible, table, WIDE)
-
-
 def dedupe_to_table(spark: SparkSession, snapshots: DataFrame, table: str) -> DataFrame:
     """Store one row per snapshot key, its latest version, partitioned by checkpoint."""
     save_table(latest_version(snapshots).select(*snapshots.columns), table, "checkpoint")

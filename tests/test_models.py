@@ -39,6 +39,15 @@ def test_forest_single_beats_majority(spark, snaps, grid):
     assert row["accuracy"] > 0.6
 
 
+def test_stored_forest_scores_rows(spark, snaps, grid, tmp_path):
+    path = str(tmp_path / "forest")
+    row = X.forest_single(spark, snaps, grid, model_path=path).first()
+    scored = X.predict_outcomes(eligible_snapshots(snaps).where("win IS NOT NULL"), path)
+    assert scored.count() == row["n_rows"]
+    once, again = (X.predict_outcomes(eligible_snapshots(snaps), path).agg(F.sum("prediction")).first() for _ in "ab")
+    assert once == again
+
+
 def test_forest_is_repeatable(spark, snaps, grid):
     a = X.forest_single(spark, snaps, grid).first()
     b = X.forest_single(spark, snaps.repartition(5), grid).first()
