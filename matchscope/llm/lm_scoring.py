@@ -31,6 +31,8 @@ PAIRED_FROM = 2_000
 #: Words whose counts every worker holds; counts of the others are joined.
 COMMON_WORDS = 1 << 17
 _AT_ONCE = 1 << 22
+#: Ids that one row of training examples scores at most.
+EXAMPLE_IDS = 64 * lm.STRIDE
 #: Shares of the corpus's word counts, of id pairs beside attention, and of the text's own earlier words.
 WORD_SHARE, PAIR_SHARE, RECENT_SHARE = 0.5, 0.7, 0.7
 WORDS, IDS_SEEN, PAIRS, EXAMPLE = range(4)
@@ -86,8 +88,14 @@ def pair_keys(ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return np.append(PAIRED - 1, own[:-1]) * PAIRED + own
 
 
+def examples_of(ids: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """A text's ids in rows of bounded size, each after the number of windows that are context only."""
+    for at in range(0, len(ids), EXAMPLE_IDS):
+        yield int(at > 0), ids[max(0, at - lm.STRIDE) : at + EXAMPLE_IDS].astype("<u2").tobytes()
+
+
 def count_corpus(docs: DataFrame, ranks: Broadcast, numbers: np.ndarray) -> DataFrame:
-    """Counts of words, ids and id pairs by task, and one window of ids from every text."""
+    """Counts of words, ids and id pairs by task, and the ids of every text as training examples."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks)
@@ -106,7 +114,8 @@ def count_corpus(docs: DataFrame, ranks: Broadcast, numbers: np.ndarray) -> Data
                 yield rows(WORDS, *np.unique(np.concatenate(words), return_counts=True))
                 times = np.bincount(np.concatenate(pairs))
                 yield rows(PAIRS, np.flatnonzero(times), times[times > 0])
-                yield rows(EXAMPLE, np.zeros(len(examples), np.int64), np.ones(len(examples), np.int64), examples)
+                context, ids = zip(*examples)
+                yield rows(EXAMPLE, np.array(context, np.int64), np.ones(len(ids), np.int64), list(ids))
 
         for batch in batches:
             for text in batch.column(0):
@@ -114,8 +123,7 @@ def count_corpus(docs: DataFrame, ranks: Broadcast, numbers: np.ndarray) -> Data
                 words.append(found)
                 pairs.append(pair_keys(ids, numbers))
                 np.add.at(seen, ids, 1)
-                first = (len(ids) // lm.STRIDE // 2) * lm.STRIDE
-                examples.append(ids[max(0, first - lm.STRIDE) : first + lm.STRIDE].astype("<u2").tobytes())
+                examples.extend(examples_of(ids))
                 size += len(ids)
                 if size > _AT_ONCE:
                     yield from flushed()
@@ -135,28 +143,31 @@ def summed(counted: DataFrame, kind: int, size: int) -> np.ndarray:
 
 
 def train_attention(counted: DataFrame, vocabulary: lm.Vocabulary, rounds: int = 2) -> dict[str, np.ndarray]:
-    """Train on one window of every text: tasks train on their own, then their weights are averaged."""
+    """Train on every window of every text: tasks train on their own, then their weights are averaged."""
     weights = lm.initial_weights()
     for step in range(rounds):
         sent = counted.sparkSession.sparkContext.broadcast((weights, vocabulary.class_of))
 
         def learn(batches: Iterator[pa.RecordBatch], step=step, sent=sent) -> Iterator[pa.RecordBatch]:
-            now, class_of = sent.value
+            (now, class_of), n = sent.value, 0
             for batch in batches:
                 if not batch.num_rows:
                     continue
                 x = np.concatenate([
-                    lm.windows(class_of[np.frombuffer(ids.as_py(), "<u2")])[-1:] for ids in batch.column(0)
+                    lm.windows(class_of[np.frombuffer(ids, "<u2")])[context:]
+                    for context, ids in zip(*(column.to_pylist() for column in batch.columns))
                 ])
                 now = lm.train(now, x, 0.02 / 4**step, seed=step)
-                flat = np.concatenate([now[k].ravel() for k in now]).astype(np.float64) * len(x)
+                n += len(x)
+            if n:
+                flat = np.concatenate([now[k].ravel() for k in now]).astype(np.float64) * n
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), len(x)))],
+                    [pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), n))],
                     ["at", "value", "n"],
                 )
 
         rows = (
-            counted.where(F.col("kind") == EXAMPLE).select("ids").mapInArrow(learn, "at long, value double, n long")
+            counted.where(F.col("kind") == EXAMPLE).select("key", "ids").mapInArrow(learn, "at long, value double, n long")
             .groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("at").toArrow()
         )
         flat, at = rows["value"].to_numpy(), 0

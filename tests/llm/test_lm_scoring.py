@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchscope.llm import attention_lm as lm
-from matchscope.llm.lm_scoring import score_documents
+from matchscope.llm.lm_scoring import EXAMPLE, IDS, count_corpus, score_documents, words_and_ids
 from matchscope.llm.queries import held_out
+from matchscope.llm.tokens import broadcast_ranks, encoding
 from tests.conftest import DATA_ROOT
 
 
@@ -50,6 +51,19 @@ def test_held_out_texts_are_likelier_than_scrambled_ones(spark):
     assert mean[1] > mean[0] + 1
 
 
+def test_every_id_of_every_text_is_an_example(spark):
+    texts = ["one two", "", " ".join(f"word{k}" for k in range(4000))]
+    ranks = broadcast_ranks(spark)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    scored = []
+    for row in count_corpus(docs, ranks, np.zeros(IDS, np.int64)).where(F.col("kind") == EXAMPLE).collect():
+        ids = np.frombuffer(row["ids"], "<u2")
+        assert len(ids) <= 4096
+        scored += ids[row["key"] * lm.STRIDE :].tolist()
+    want = [i for t in texts for i in words_and_ids(encoding(ranks), t)[1].tolist()]
+    assert sorted(scored) == sorted(want)
+
+
 def test_gradients():
     rng = np.random.default_rng(0)
     weights = {k: v + rng.normal(0, 0.1, v.shape).astype(np.float32) for k, v in lm.initial_weights().items()}
