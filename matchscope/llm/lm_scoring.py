@@ -24,18 +24,17 @@ from matchscope.llm.words import spaced_words
 IDS = 50_257
 END_ID = IDS - 1
 END_WORD = np.int64(1)
-#: Ids with pair counts of their own; the others count as one. They are chosen by how often
-#: they occur in about ``PAIRED_FROM`` training texts.
-PAIRED = 2_048
-PAIRED_FROM = 2_000
+#: Pairs of ids whose counts every worker holds, at most; counts of the others are joined.
+COMMON_PAIRS = 1 << 20
 #: Words whose counts every worker holds; counts of the others are joined.
 COMMON_WORDS = 1 << 17
 _AT_ONCE = 1 << 22
+TINY = float(np.finfo(float).tiny)
 #: Ids that one row of training examples scores at most.
 EXAMPLE_IDS = 64 * lm.STRIDE
 #: Shares of the corpus's word counts, of id pairs beside attention, and of the text's own earlier words.
 WORD_SHARE, PAIR_SHARE, RECENT_SHARE = 0.5, 0.7, 0.7
-WORDS, IDS_SEEN, PAIRS, EXAMPLE = range(4)
+WORDS, IDS_SEEN, STARTS_AFTER, PAIRS, EXAMPLE = range(5)
 
 
 def words_and_ids(encoder: tiktoken.Encoding, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,31 +60,9 @@ def starts_word(encoder: tiktoken.Encoding) -> np.ndarray:
     return _starts[id(encoder)]
 
 
-def choose_paired(docs: DataFrame, ranks: Broadcast) -> np.ndarray:
-    """A number below ``PAIRED`` for each id, the last one for all that are rare."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(IDS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                seen += np.bincount(words_and_ids(encoding(ranks), text.as_py())[1], minlength=IDS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(seen)), pa.array(seen[seen > 0])], ["key", "times"])
-
-    step = max(1, docs.count() // PAIRED_FROM)
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
-    top = (
-        some.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "key").limit(PAIRED - 1).toArrow()["key"].to_numpy()
-    )
-    numbers = np.full(IDS, PAIRED - 1)
-    numbers[top] = np.arange(len(top))
-    return numbers
-
-
-def pair_keys(ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """A number for each id with the one before it; the start of a text counts as a rare id."""
-    own = numbers[ids]
-    return np.append(PAIRED - 1, own[:-1]) * PAIRED + own
+def pair_keys(ids: np.ndarray) -> np.ndarray:
+    """A number for each id with the one before it; an end mark stands before a text."""
+    return np.append(END_ID, ids[:-1]) << 16 | ids
 
 
 def examples_of(ids: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -94,13 +71,14 @@ def examples_of(ids: np.ndarray) -> Iterator[tuple[int, bytes]]:
         yield int(at > 0), ids[max(0, at - lm.STRIDE) : at + EXAMPLE_IDS].astype("<u2").tobytes()
 
 
-def count_corpus(docs: DataFrame, ranks: Broadcast, numbers: np.ndarray) -> DataFrame:
+def count_corpus(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     """Counts of words, ids and id pairs by task, and the ids of every text as training examples."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks)
         words, pairs, examples, size = [], [], [], 0
-        seen = np.zeros(IDS, np.int64)
+        starts = starts_word(encoder)
+        seen, before_start = np.zeros(IDS, np.int64), np.zeros(IDS, np.int64)
 
         def rows(kind: int, keys: np.ndarray, times: np.ndarray, ids: list | None = None) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -112,8 +90,7 @@ def count_corpus(docs: DataFrame, ranks: Broadcast, numbers: np.ndarray) -> Data
         def flushed() -> Iterator[pa.RecordBatch]:
             if words:
                 yield rows(WORDS, *np.unique(np.concatenate(words), return_counts=True))
-                times = np.bincount(np.concatenate(pairs))
-                yield rows(PAIRS, np.flatnonzero(times), times[times > 0])
+                yield rows(PAIRS, *np.unique(np.concatenate(pairs), return_counts=True))
                 context, ids = zip(*examples)
                 yield rows(EXAMPLE, np.array(context, np.int64), np.ones(len(ids), np.int64), list(ids))
 
@@ -121,27 +98,38 @@ def count_corpus(docs: DataFrame, ranks: Broadcast, numbers: np.ndarray) -> Data
             for text in batch.column(0):
                 found, ids, _ = words_and_ids(encoder, text.as_py())
                 words.append(found)
-                pairs.append(pair_keys(ids, numbers))
+                pairs.append(pair_keys(ids))
                 np.add.at(seen, ids, 1)
+                np.add.at(before_start, pairs[-1][starts[ids]] >> 16, 1)
                 examples.extend(examples_of(ids))
                 size += len(ids)
                 if size > _AT_ONCE:
                     yield from flushed()
                     words, pairs, examples, size = [], [], [], 0
         yield from flushed()
-        yield rows(IDS_SEEN, np.flatnonzero(seen), seen[seen > 0])
+        for kind, times in (IDS_SEEN, seen), (STARTS_AFTER, before_start):
+            yield rows(kind, np.flatnonzero(times), times[times > 0])
 
     return docs.select("text").mapInArrow(counts, "kind int, key long, times long, ids binary")
 
 
-def summed(counted: DataFrame, kind: int, size: int) -> np.ndarray:
-    """Total counts of a kind with a fixed number of keys."""
+def summed(counted: DataFrame, kind: int) -> np.ndarray:
+    """Total counts of a kind that has a number for each id."""
     rows = counted.where(F.col("kind") == kind).groupBy("key").agg(F.sum("times").alias("times")).toArrow()
-    out = np.zeros(size)
+    out = np.zeros(IDS)
     out[rows["key"].to_numpy()] = rows["times"].to_numpy()
     return out
 
 
+def common_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The most frequent pairs in order, their counts, and whether these are all pairs."""
+    sizes = pairs.groupBy("times").count().orderBy(F.desc("times")).toArrow()
+    fits = np.cumsum(sizes["count"].to_numpy()) <= COMMON_PAIRS
+    least = int(sizes["times"].to_numpy()[fits].min()) if fits.any() else np.iinfo(np.int64).max
+    rows = pairs.where(F.col("times") >= least).toArrow().sort_by("pair")
+    return rows["pair"].to_numpy(), rows["times"].to_numpy().astype(np.float64), bool(fits.all())
+
+
 def train_attention(counted: DataFrame, vocabulary: lm.Vocabulary, rounds: int = 2) -> dict[str, np.ndarray]:
     """Train on every window of every text: tasks train on their own, then their weights are averaged."""
     weights = lm.initial_weights()
@@ -191,33 +179,58 @@ class SubwordModel:
     """Probability of each word of a text from its subword ids."""
 
     def __init__(
-        self, ids_seen: np.ndarray, pairs: np.ndarray, numbers: np.ndarray, vocabulary: lm.Vocabulary,
+        self, ids_seen: np.ndarray, starts_after: np.ndarray, kinds: np.ndarray,
+        common: tuple[np.ndarray, np.ndarray, bool], vocabulary: lm.Vocabulary,
         weights: dict[str, np.ndarray], starts: np.ndarray,
     ):
-        pairs = pairs.reshape(PAIRED, PAIRED)
-        total = np.maximum(np.bincount(numbers, ids_seen + 1, PAIRED), 1)
-        kinds = (pairs > 0).sum(axis=1, keepdims=True) + 1
-        self.next = ((pairs + kinds * (total / total.sum())) / (pairs.sum(axis=1, keepdims=True) + kinds)).astype(np.float32)
-        self.of_number = ((ids_seen + 1) / total[numbers]).astype(np.float32)
-        starting = np.bincount(numbers, (ids_seen + 1) * starts, PAIRED) / total
-        self.next_starts = (self.next @ starting).astype(np.float32)
-        self.numbers, self.vocabulary, self.weights, self.starts = numbers, vocabulary, weights, starts
-
-    def log10_words(self, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Of each word given all before it: its ids, and that the next one starts a word."""
+        self.share = (ids_seen + 1) / (ids_seen + 1).sum()
+        self.kinds = np.maximum(kinds, 1)
+        self.total = ids_seen + self.kinds
+        self.next_starts = (starts_after + self.kinds * self.share[starts].sum()) / self.total
+        self.pairs, self.times, self.complete = common
+        self.vocabulary, self.weights, self.starts = vocabulary, weights, starts
+
+    def log10_words(self, ids: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """Of each word given all before it: its ids, and that the next one starts a word.
+
+        Ids whose pair is not among the common ones are left out of the sums.
+        Their words, pairs, probabilities if the pair never occurred, and what
+        each occurrence adds to these come second.
+        """
         if not hasattr(self, "attention"):
             self.attention = lm.AttentionModel(self.weights)
             starting = np.bincount(self.vocabulary.class_of, self.starts * 10.0**self.vocabulary.share, lm.CLASSES)
             self.starting = starting.astype(np.float32)
-        keys = pair_keys(ids, self.numbers)
-        counted = self.next.ravel()[keys] * self.of_number[ids]
+        keys = pair_keys(ids)
+        before = keys >> 16
+        at = np.minimum(np.searchsorted(self.pairs, keys), max(len(self.pairs) - 1, 0))
+        held = self.pairs[at] == keys if len(self.pairs) else np.zeros(len(keys), bool)
         by_class, starts = self.attention.log10_probabilities(
             lm.windows(self.vocabulary.class_of[ids]), self.starting
         )
         seen = 10.0 ** (by_class.ravel()[: len(ids)] + self.vocabulary.share[ids])
-        each = np.log10(PAIR_SHARE * counted + (1 - PAIR_SHARE) * seen)
-        new = np.log10(PAIR_SHARE * self.next_starts[keys // PAIRED] + (1 - PAIR_SHARE) * starts.ravel()[: len(ids)])
-        return np.add.reduceat(each, start) - new[start] + np.append(new[start[1:]], 0.0)
+        adds = PAIR_SHARE / self.total[before]
+        each = adds * self.kinds[before] * self.share[ids] + (1 - PAIR_SHARE) * seen
+        each[held] += adds[held] * self.times[at[held]]
+        new = np.log10(PAIR_SHARE * self.next_starts[before] + (1 - PAIR_SHARE) * starts.ravel()[: len(ids)])
+        open_ids = np.flatnonzero(~held)[: 0 if self.complete else None]
+        left = np.searchsorted(start, open_ids, "right") - 1, keys[open_ids], each[open_ids], adds[open_ids]
+        each[open_ids] = 1
+        return np.add.reduceat(np.log10(each), start) - new[start] + np.append(new[start[1:]], 0.0), left
+
+
+def nested(rows: list[tuple[np.ndarray, ...]], fields: dict[str, pa.DataType]) -> pa.ListArray:
+    """A list of structs for each row, from one array for each field."""
+    columns = [pa.array(np.concatenate(column), kind) for column, kind in zip(zip(*rows), fields.values())]
+    ends = np.cumsum([0, *(len(row[0]) for row in rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, list(fields)))
+
+
+RARE = {"word": pa.int64(), "subword": pa.float32()}
+OPEN = {
+    "at": pa.int32(), "pair": pa.int64(), "never": pa.float32(), "adds": pa.float32(), "is_common": pa.bool_(),
+    "word": pa.int64(), "recent": pa.float32(), "others": pa.float32(),
+}
 
 
 def score_documents(docs: DataFrame, held_out: Column, tokenizer_dir: str | None = None) -> DataFrame:
@@ -235,8 +248,11 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_dir: str | None
     ranks = broadcast_ranks(docs.sparkSession, tokenizer_dir)
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     learnt = docs.where(~F.col("held_out"))
-    numbers = choose_paired(learnt, ranks)
-    counted = work.keep(count_corpus(learnt, ranks, numbers), "counted")
+    counted = work.keep(count_corpus(learnt, ranks), "counted")
+    pairs = work.keep(
+        counted.where(F.col("kind") == PAIRS).groupBy(F.col("key").alias("pair")).agg(F.sum("times").alias("times")),
+        "pairs",
+    )
     words = work.keep(
         counted.where(F.col("kind") == WORDS).groupBy(F.col("key").alias("word")).agg(F.sum("times").alias("times")),
         "words",
@@ -246,62 +262,94 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_dir: str | None
     common = words.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toArrow().sort_by("word")
     common_words, common_times = common["word"].to_numpy(), common["times"].to_numpy()
     starts = starts_word(encoding(ranks))
-    seen = summed(counted, IDS_SEEN, IDS)
+    seen = summed(counted, IDS_SEEN)
+    followers = pairs.groupBy(F.shiftright("pair", 16).alias("id")).count().toArrow()
+    kinds = np.zeros(IDS)
+    kinds[followers["id"].to_numpy()] = followers["count"].to_numpy()
     vocabulary = lm.Vocabulary.from_counts(seen, starts)
     model = context.broadcast(SubwordModel(
-        seen, summed(counted, PAIRS, PAIRED * PAIRED), numbers, vocabulary,
-        train_attention(counted, vocabulary), starts
+        seen, summed(counted, STARTS_AFTER), kinds, common_pairs(pairs), vocabulary,
+        train_attention(counted, vocabulary), starts,
     ))
     known = context.broadcast((common_words, common_times))
 
     def mixed(times, subword):
         return WORD_SHARE * (times + 1) / size + (1 - WORD_SHARE) * subword
 
+    def trust(at):
+        return at / (at + 30.0) * RECENT_SHARE
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, row = encoding(ranks), TaskContext.get().partitionId() << 40
         common_words, common_times = known.value
         for batch in batches:
+            if not batch.num_rows:
+                continue
             out = [[] for _ in range(7)]
             for text in batch.column(1):
                 words, ids, start = words_and_ids(encoder, text.as_py())
-                trust = np.arange(len(words)) / (np.arange(len(words)) + 30.0) * RECENT_SHARE
-                subword = np.log10(
-                    trust * recent_share(words) + (1 - trust) * 10.0 ** model.value.log10_words(ids, start)
-                    + np.finfo(float).tiny
-                )
+                sure, (owner, pair, never, adds) = model.value.log10_words(ids, start)
+                trusted = trust(np.arange(len(words)))
+                recent = trusted * recent_share(words)
+                subword = np.log10(recent + (1 - trusted) * 10.0**sure + TINY)
                 at = np.minimum(np.searchsorted(common_words, words), max(len(common_words) - 1, 0))
                 common = common_words[at] == words if len(common_words) else np.zeros(len(words), bool)
-                times = common_times[at[common]]
-                values = (row, len(words), int(common.sum()), float(np.log10(times + 1.0).sum()),
-                          float(np.log10(mixed(times, 10.0 ** subword[common])).sum()), words[~common], subword[~common])
+                done = np.ones(len(words), bool)
+                done[owner] = False
+                times = np.zeros(len(words), np.int64)
+                times[common] = common_times[at[common]]
+                now, rare = common & done, ~common & done
+                first = np.append(True, owner[1:] != owner[:-1])[: len(owner)]
+                values = (
+                    row, len(words), int(common.sum()), float(np.log10(times[common] + 1.0).sum()),
+                    float(np.log10(mixed(times[now], 10.0 ** subword[now])).sum()), (words[rare], subword[rare]),
+                    (owner, pair, never, adds, common[owner], np.where(common, times, words)[owner], recent[owner],
+                     np.where(first, sure[owner], 0)),
+                )
                 for column, value in zip(out, values):
                     column.append(value)
                 row += 1
-            kinds = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.list_(pa.int64()), pa.list_(pa.float32())]
+            kinds = [pa.int64()] * 3 + [pa.float64()] * 2
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *(pa.array(c, k) for c, k in zip(out, kinds))],
-                ["doc_id", "held_out", "row", "n_tokens", "n_known", "counts", "score", "rare", "subword"],
+                [batch.column(0), batch.column(2), *(pa.array(c, k) for c, k in zip(out, kinds)),
+                 nested(out[5], RARE), nested(out[6], OPEN)],
+                ["doc_id", "held_out", "row", "n_tokens", "n_known", "counts", "score", "rare", "open"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     # Written once, so that a row's number stays the same whatever task is lost.
     scored = work.keep(docs.mapInArrow(score, (
         f"doc_id {id_type}, held_out boolean, row long, n_tokens long, n_known long, counts double, "
-        "score double, rare array<long>, subword array<float>"
+        "score double, rare array<struct<word: long, subword: float>>, open array<struct<at: int, pair: long, "
+        "never: float, adds: float, is_common: boolean, word: long, recent: float, others: float>>"
     )), "scored")
-    subword = F.pow(F.lit(10.0), F.col("found.subword").cast("double"))
-    seen_before = F.col("times").isNotNull()
-    rest = (
-        scored.select("row", F.explode(F.arrays_zip("rare", "subword")).alias("found"))
-        .join(words, F.col("found.rare") == F.col("word"), "left").groupBy("row").agg(
-            F.count("times").alias("more_known"),
-            F.sum(F.log10(F.coalesce("times", F.lit(0)) + 1.0)).alias("more_counts"),
-            F.sum(F.when(seen_before, F.log10(mixed(F.col("times"), subword)))
-                  .otherwise(float(np.log10(1 - WORD_SHARE)) + F.col("found.subword"))).alias("more_score"),
-        )
+    chance = F.col("never").cast("double") + F.col("adds") * F.coalesce("times", F.lit(0))
+    closed = (
+        scored.select("row", F.inline("open")).join(pairs, "pair", "left").groupBy("row", "at", "is_common", "word")
+        .agg(F.max("recent").cast("double").alias("recent"), F.sum(F.log10(chance) + F.col("others")).alias("sure"))
+        .select("row", "is_common", "word", F.log10(
+            F.col("recent") + (1 - trust(F.col("at"))) * F.pow(F.lit(10.0), "sure") + TINY
+        ).alias("subword"))
+    )
+    subword = F.pow(F.lit(10.0), F.col("subword").cast("double"))
+    rare = scored.select("row", F.inline("rare")).unionByName(
+        closed.where("NOT is_common").select("row", "word", F.col("subword").cast("float"))
+    )
+    looked_up = rare.join(words, "word", "left").select(
+        "row", F.col("times").isNotNull().cast("long").alias("known"),
+        F.log10(F.coalesce("times", F.lit(0)) + 1.0).alias("counts"),
+        F.when(F.col("times").isNotNull(), F.log10(mixed(F.col("times"), subword)))
+        .otherwise(float(np.log10(1 - WORD_SHARE)) + F.col("subword")).alias("score"),
+    )
+    held = closed.where("is_common").select(
+        "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("counts"),
+        F.log10(mixed(F.col("word"), subword)).alias("score"),
+    )
+    rest = looked_up.unionByName(held).groupBy("row").agg(
+        *(F.sum(c).alias(f"more_{c}") for c in ("known", "counts", "score"))
     )
     more = {c: F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", "counts", "score")}
-    return scored.drop("rare", "subword").join(rest, "row", "left").select(
+    return scored.drop("rare", "open").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + more["known"]).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("counts") + more["counts"] - F.col("n_tokens") * float(np.log10(size))).alias("base_score"),

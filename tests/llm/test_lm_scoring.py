@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchscope.llm import attention_lm as lm
-from matchscope.llm.lm_scoring import EXAMPLE, IDS, count_corpus, score_documents, words_and_ids
+from matchscope.llm.lm_scoring import EXAMPLE, count_corpus, score_documents, words_and_ids
 from matchscope.llm.queries import held_out
 from matchscope.llm.tokens import broadcast_ranks, encoding
 from tests.conftest import DATA_ROOT
@@ -51,12 +51,26 @@ def test_held_out_texts_are_likelier_than_scrambled_ones(spark):
     assert mean[1] > mean[0] + 1
 
 
+def test_joined_pair_counts_score_like_held_ones(spark, odd_docs, monkeypatch):
+    held = F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False))
+
+    def scores():
+        return sorted((str(r["doc_id"]), r["n_tokens"], r["n_known"], r["score"]) for r in score_documents(odd_docs, held).collect())
+
+    want = scores()
+    monkeypatch.setattr("matchscope.llm.lm_scoring.COMMON_PAIRS", 20)
+    monkeypatch.setattr("matchscope.llm.lm_scoring.COMMON_WORDS", 50)
+    got = scores()
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert [g[3] for g in got] == pytest.approx([w[3] for w in want], rel=1e-4)
+
+
 def test_every_id_of_every_text_is_an_example(spark):
     texts = ["one two", "", " ".join(f"word{k}" for k in range(4000))]
     ranks = broadcast_ranks(spark)
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     scored = []
-    for row in count_corpus(docs, ranks, np.zeros(IDS, np.int64)).where(F.col("kind") == EXAMPLE).collect():
+    for row in count_corpus(docs, ranks).where(F.col("kind") == EXAMPLE).collect():
         ids = np.frombuffer(row["ids"], "<u2")
         assert len(ids) <= 4096
         scored += ids[row["key"] * lm.STRIDE :].tolist()
