@@ -1,7 +1,7 @@
-"""A small causal self-attention language model over classes of subword ids, in numpy.
+"""A small causal self-attention language model over subword ids, in numpy.
 
-The model predicts the class of the next subword from the classes before it;
-which subword of the class follows is a matter of the corpus counts.
+Every id has embeddings of its own. The model predicts the class of the next
+id from the ids before it, and then which id of that class it is.
 """
 
 from __future__ import annotations
@@ -10,9 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CLASSES = 64
-#: Classes that rarer ids share, each for ids that start a word and for others.
-SHARED = 8
+#: Frequent ids with a class each, and how many of the others share one.
+ALONE, TOGETHER = 64, 256
 #: Tokens that a window scores, and as many more before them as context.
 STRIDE = 32
 WINDOW = 2 * STRIDE
@@ -24,116 +23,142 @@ _DISTANCE = np.clip(np.arange(STRIDE)[:, None] + STRIDE - 1 - np.arange(WINDOW -
 
 @dataclass
 class Vocabulary:
-    """Class of every subword id, and log10 of its share in that class."""
+    """Ids numbered so that those of a class follow each other; one more number stands before and behind texts."""
 
+    number_of: np.ndarray
     class_of: np.ndarray
-    share: np.ndarray
+    first: np.ndarray
+    starting: np.ndarray
+    counts: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, starts_word: np.ndarray) -> Vocabulary:
-        """Frequent ids have a class each; the rest share classes of about equal weight.
-
-        Ids that start a word and ids that continue one never share a class.
-        Class 0 stands for what precedes a text.
-        """
+        """Ids of a class are about equally frequent, and all of them start a word or none does."""
         order = np.argsort(-counts, kind="stable")
-        class_of = np.zeros(len(counts), np.uint8)
-        alone = CLASSES - 1 - 2 * SHARED
-        class_of[order[:alone]] = np.arange(1, alone + 1)
-        for half, start in enumerate((True, False)):
-            rest = order[alone:][starts_word[order[alone:]] == start]
-            weight = np.cumsum(counts[rest] + 1.0)
-            part = np.minimum(weight * SHARED / max(weight[-1] if len(weight) else 1, 1), SHARED - 1).astype(np.int64)
-            class_of[rest] = alone + 1 + SHARED * half + part
-        totals = np.bincount(class_of, counts + 1.0, CLASSES)
-        return cls(class_of, np.log10((counts + 1.0) / totals[class_of]))
-
-
-def windows(classes: np.ndarray) -> np.ndarray:
-    """Overlapping windows in which every token of a text is scored once."""
-    n = -(-len(classes) // STRIDE)
-    padded = np.zeros((n + 1) * STRIDE, np.uint8)
-    padded[STRIDE : STRIDE + len(classes)] = classes
-    return np.concatenate([padded[:-STRIDE].reshape(n, STRIDE), padded[STRIDE:].reshape(n, STRIDE)], axis=1)
-
-
-def initial_weights(seed: int = 3) -> dict[str, np.ndarray]:
+        rest = order[ALONE:]
+        halves = [rest[starts_word[rest]], rest[~starts_word[rest]]]
+        groups = [order[k : k + 1] for k in range(min(ALONE, len(order)))]
+        groups += [half[k : k + TOGETHER] for half in halves for k in range(0, len(half), TOGETHER)]
+        order = np.concatenate(groups)
+        number_of = np.empty(len(order), np.uint16)
+        number_of[order] = np.arange(len(order))
+        sizes = [len(group) for group in groups]
+        return cls(
+            number_of, np.append(np.repeat(np.arange(len(groups)), sizes), 0), np.cumsum([0, *sizes]),
+            starts_word[[group[0] for group in groups]].astype(np.float32), counts[order] + 1.0,
+        )
+
+    def windows(self, ids: np.ndarray) -> np.ndarray:
+        """Overlapping windows of numbers in which every id of a text is scored once."""
+        n = -(-len(ids) // STRIDE)
+        padded = np.full((n + 1) * STRIDE, len(self.number_of), np.uint16)
+        padded[STRIDE : STRIDE + len(ids)] = self.number_of[ids]
+        return np.concatenate([padded[:-STRIDE].reshape(n, STRIDE), padded[STRIDE:].reshape(n, STRIDE)], axis=1)
+
+
+def initial_weights(vocabulary: Vocabulary, seed: int = 3) -> dict[str, np.ndarray]:
+    """Predictions start from how often ids occur. ``ids`` holds query, key, value and what the last id says."""
     rng = np.random.default_rng(seed)
-    shapes = {
-        "query": (CLASSES, DIMENSIONS), "key": (CLASSES, DIMENSIONS), "value": (CLASSES, DIMENSIONS),
-        "out": (DIMENSIONS, CLASSES), "last": (CLASSES, CLASSES), "distance": (WINDOW,),
+    n, totals = len(vocabulary.number_of), np.add.reduceat(vocabulary.counts, vocabulary.first[:-1])
+    ids = rng.normal(0, 0.3, (n + 1, 4 * DIMENSIONS))
+    ids[:, 3 * DIMENSIONS :] = 0
+    weights = {
+        "ids": ids, "distance": np.zeros(WINDOW),
+        "classes": rng.normal(0, 0.1, (len(totals), DIMENSIONS)), "class_bias": np.log(totals / totals.sum()),
+        "members": rng.normal(0, 0.1, (n, DIMENSIONS)),
+        "member_bias": np.log(vocabulary.counts / totals[vocabulary.class_of[:-1]]),
     }
-    return {k: (rng.normal(0, 0 if k in ("last", "distance") else 0.3, s)).astype(np.float32) for k, s in shapes.items()}
+    return {k: v.astype(np.float32) for k, v in weights.items()}
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    logits -= logits.max(axis=-1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=-1, keepdims=True)
+    return logits
 
 
 class AttentionModel:
-    """One attention head over the window, plus what the last class alone says."""
+    """One attention head over the window, plus what the last id alone says."""
 
-    def __init__(self, weights: dict[str, np.ndarray]):
-        self.w = weights
-        self.fit = np.exp(weights["query"] @ weights["key"].T)
-        self.near = (np.exp(weights["distance"])[_DISTANCE] * _VISIBLE).astype(np.float32)
+    def __init__(self, weights: dict[str, np.ndarray], vocabulary: Vocabulary):
+        self.w, self.vocabulary = weights, vocabulary
 
     def _forward(self, x: np.ndarray):
-        asking, seen = x[:, STRIDE - 1 : -1], x[:, :-1]
-        attention = self.fit[asking[:, :, None], seen[:, None, :]]
-        attention *= self.near
-        attention /= attention.sum(axis=2, keepdims=True)
-        mixed = attention @ self.w["value"][seen]
-        logits = mixed @ self.w["out"]
-        logits += self.w["last"][asking]
-        return attention, mixed, logits
-
-    def log10_probabilities(self, x: np.ndarray, starting: np.ndarray, batch: int = 64) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each scored class, and the probability of the ``starting`` ones together."""
-        found = np.empty((len(x), STRIDE), np.float32)
-        start = np.empty((len(x), STRIDE), np.float32)
+        query, key, value, last = np.split(self.w["ids"][x[:, :-1]], 4, axis=2)
+        query = query[:, STRIDE - 1 :]
+        attention = query @ np.swapaxes(key, 1, 2)
+        attention += np.where(_VISIBLE, self.w["distance"][_DISTANCE], np.float32(-1e9))
+        attention = _softmax(attention)
+        hidden = (attention @ value + last[:, STRIDE - 1 :]).reshape(-1, DIMENSIONS)
+        return query, key, value, attention, hidden, _softmax(hidden @ self.w["classes"].T + self.w["class_bias"])
+
+    def _members(self, hidden: np.ndarray, target: np.ndarray):
+        """For each class with several ids: its tokens, its numbers, and the chance of each number for each token."""
+        classes, first = self.vocabulary.class_of[target], self.vocabulary.first
+        order = np.argsort(classes, kind="stable")
+        edges = np.searchsorted(classes[order], np.arange(len(first)))
+        for k in np.flatnonzero((np.diff(edges) > 0) & (np.diff(first) > 1)):
+            at, numbers = order[edges[k] : edges[k + 1]], slice(first[k], first[k + 1])
+            yield at, numbers, _softmax(hidden[at] @ self.w["members"][numbers].T + self.w["member_bias"][numbers])
+
+    def probabilities(self, x: np.ndarray, batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
+        """Of each scored number, and that a word starts there."""
+        found, start = [np.empty(0, np.float32)], [np.empty(0, np.float32)]
         for at in range(0, len(x), batch):
             part = x[at : at + batch]
-            logits = self._forward(part)[2]
-            chosen = np.take_along_axis(logits, part[:, STRIDE:, None].astype(np.int64), 2)[:, :, 0]
-            np.exp(logits, out=logits)
-            total = logits.sum(axis=2)
-            found[at : at + batch] = chosen - np.log(total)
-            start[at : at + batch] = logits @ starting / total
-        return found / np.float32(np.log(10)), start
-
-    def gradients(self, x: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean cross-entropy; padding behind a text is not scored."""
-        w, one = self.w, np.eye(CLASSES, dtype=np.float32)
-        asking, seen, target = x[:, STRIDE - 1 : -1], x[:, :-1], x[:, STRIDE:]
-        attention, mixed, logits = self._forward(x)
-        logits -= logits.max(axis=2, keepdims=True)
-        error = np.exp(logits)
-        error /= error.sum(axis=2, keepdims=True)
-        error -= one[target]
-        scored = target > 0
-        error *= (scored / max(scored.sum(), 1))[:, :, None].astype(np.float32)
-        flat = error.reshape(-1, CLASSES)
-        to_mixed = error @ w["out"].T
-        to_value = np.swapaxes(attention, 1, 2) @ to_mixed
-        to_attention = to_mixed @ np.swapaxes(w["value"][seen], 1, 2)
+            target = part[:, STRIDE:].ravel()
+            *_, hidden, classes = self._forward(part)
+            chance = classes[np.arange(len(target)), self.vocabulary.class_of[target]]
+            for tokens, numbers, each in self._members(hidden, target):
+                chance[tokens] *= each[np.arange(len(tokens)), target[tokens] - numbers.start]
+            found.append(chance)
+            start.append(classes @ self.vocabulary.starting)
+        return np.concatenate(found), np.concatenate(start)
+
+    def gradients(self, x: np.ndarray) -> dict[str, tuple]:
+        """Of the summed cross-entropy, as (rows, values); padding behind a text is not scored."""
+        w, target = self.w, x[:, STRIDE:].ravel()
+        query, key, value, attention, hidden, error = self._forward(x)
+        scored = np.flatnonzero(target < len(self.vocabulary.number_of))
+        error[scored, self.vocabulary.class_of[target[scored]]] -= 1
+        error[target == len(self.vocabulary.number_of)] = 0
+        to_hidden = error @ w["classes"]
+        members, member_bias = np.zeros_like(w["members"]), np.zeros_like(w["member_bias"])
+        for at, numbers, each in self._members(hidden[scored], target[scored]):
+            tokens = scored[at]
+            each[np.arange(len(at)), target[tokens] - numbers.start] -= 1
+            to_hidden[tokens] += each @ w["members"][numbers]
+            members[numbers], member_bias[numbers] = each.T @ hidden[tokens], each.sum(axis=0)
+        to_mixed = to_hidden.reshape(len(x), STRIDE, DIMENSIONS)
+        to_attention = to_mixed @ np.swapaxes(value, 1, 2)
         to_score = attention * (to_attention - (to_attention * attention).sum(axis=2, keepdims=True))
-        pair = asking[:, :, None].astype(np.int64) * CLASSES + seen[:, None, :]
-        table = np.bincount(pair.ravel(), to_score.ravel(), CLASSES * CLASSES).reshape(CLASSES, CLASSES)
+        ids = np.zeros((len(x), WINDOW - 1, 4, DIMENSIONS), np.float32)
+        ids[:, STRIDE - 1 :, 0] = to_score @ key
+        ids[:, :, 1] = np.swapaxes(to_score, 1, 2) @ query
+        ids[:, :, 2] = np.swapaxes(attention, 1, 2) @ to_mixed
+        ids[:, STRIDE - 1 :, 3] = to_mixed
+        seen = x[:, :-1].ravel()
+        order = np.argsort(seen, kind="stable")
+        first = np.flatnonzero(np.diff(seen[order].astype(np.int64), prepend=-1))
+        every = slice(None)
         return {
-            "query": table @ w["key"], "key": table.T @ w["query"],
-            "value": one[seen.ravel()].T @ to_value.reshape(-1, DIMENSIONS),
-            "out": mixed.reshape(-1, DIMENSIONS).T @ flat,
-            "last": one[asking.ravel()].T @ flat,
-            "distance": np.bincount(_DISTANCE.ravel(), to_score.sum(axis=0).ravel(), WINDOW),
+            "ids": (seen[order][first], np.add.reduceat(ids.reshape(len(seen), -1)[order], first)),
+            "distance": (every, np.bincount(_DISTANCE.ravel(), to_score.sum(axis=0).ravel(), WINDOW).astype(np.float32)),
+            "classes": (every, error.T @ hidden), "class_bias": (every, error.sum(axis=0)),
+            "members": (every, members), "member_bias": (every, member_bias),
         }
 
 
-def train(weights: dict[str, np.ndarray], x: np.ndarray, rate: float, batch: int = 128, seed: int = 0) -> dict[str, np.ndarray]:
-    """One pass of Adam over the windows, in a shuffled order."""
-    w = {k: v.astype(np.float32) for k, v in weights.items()}
-    mean = {k: np.zeros_like(v) for k, v in w.items()}
-    square = {k: np.zeros_like(v) for k, v in w.items()}
+def train(
+    weights: dict[str, np.ndarray], vocabulary: Vocabulary, x: np.ndarray, rate: float, batch: int = 256, seed: int = 0,
+) -> dict[str, np.ndarray]:
+    """One pass over the windows in a shuffled order; steps shrink for weights that moved much (Adagrad)."""
+    w = {k: v.copy() for k, v in weights.items()}
+    squares = {k: np.ones_like(v) for k, v in w.items()}
     order = np.random.default_rng(seed).permutation(len(x))
-    for step, at in enumerate(range(0, len(order), batch), 1):
-        for k, g in AttentionModel(w).gradients(x[order[at : at + batch]]).items():
-            mean[k] += 0.1 * (g - mean[k])
-            square[k] += 0.01 * (g * g - square[k])
-            w[k] = (w[k] - rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    for at in range(0, len(order), batch):
+        for k, (rows, g) in AttentionModel(w, vocabulary).gradients(x[order[at : at + batch]]).items():
+            squares[k][rows] += g * g
+            w[k][rows] -= np.float32(rate) * g / np.sqrt(squares[k][rows])
     return w

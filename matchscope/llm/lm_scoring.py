@@ -29,6 +29,8 @@ COMMON_PAIRS = 1 << 20
 #: Words whose counts every worker holds; counts of the others are joined.
 COMMON_WORDS = 1 << 17
 _AT_ONCE = 1 << 22
+#: Texts scored together, and weights sent in one row.
+_TEXTS, _WEIGHTS = 256, 1 << 16
 TINY = float(np.finfo(float).tiny)
 #: Ids that one row of training examples scores at most.
 EXAMPLE_IDS = 64 * lm.STRIDE
@@ -132,35 +134,51 @@ def common_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
 
 def train_attention(counted: DataFrame, vocabulary: lm.Vocabulary, rounds: int = 2) -> dict[str, np.ndarray]:
     """Train on every window of every text: tasks train on their own, then their weights are averaged."""
-    weights = lm.initial_weights()
+    weights = lm.initial_weights(vocabulary)
+    schema = "part int, weights binary, n long"
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[np.ndarray, int]] = {}
+        for batch in batches:
+            for part, values, n in zip(*batch.columns):
+                total, times = sums.get(part.as_py(), (0, 0))
+                sums[part.as_py()] = total + np.frombuffer(values.as_py(), "<f4") * float(n.as_py()), times + n.as_py()
+        rows = [(part, (total / n).astype("<f4").tobytes(), n) for part, (total, n) in sums.items()]
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.int64()))],
+                ["part", "weights", "n"],
+            )
+
     for step in range(rounds):
-        sent = counted.sparkSession.sparkContext.broadcast((weights, vocabulary.class_of))
+        sent = counted.sparkSession.sparkContext.broadcast((weights, vocabulary))
 
         def learn(batches: Iterator[pa.RecordBatch], step=step, sent=sent) -> Iterator[pa.RecordBatch]:
-            (now, class_of), n = sent.value, 0
+            (now, vocabulary), n = sent.value, 0
             for batch in batches:
                 if not batch.num_rows:
                     continue
                 x = np.concatenate([
-                    lm.windows(class_of[np.frombuffer(ids, "<u2")])[context:]
+                    vocabulary.windows(np.frombuffer(ids, "<u2"))[context:]
                     for context, ids in zip(*(column.to_pylist() for column in batch.columns))
                 ])
-                now = lm.train(now, x, 0.02 / 4**step, seed=step)
+                now = lm.train(now, vocabulary, x, 0.1 / 4**step, seed=step)
                 n += len(x)
             if n:
-                flat = np.concatenate([now[k].ravel() for k in now]).astype(np.float64) * n
+                flat = np.concatenate([v.ravel() for v in now.values()]).astype("<f4")
+                parts = [flat[at : at + _WEIGHTS].tobytes() for at in range(0, len(flat), _WEIGHTS)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), n))],
-                    ["at", "value", "n"],
+                    [pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary()), pa.array([n] * len(parts))],
+                    ["part", "weights", "n"],
                 )
 
         rows = (
-            counted.where(F.col("kind") == EXAMPLE).select("key", "ids").mapInArrow(learn, "at long, value double, n long")
-            .groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("at").toArrow()
+            counted.where(F.col("kind") == EXAMPLE).select("key", "ids").mapInArrow(learn, schema)
+            .repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")
         )
-        flat, at = rows["value"].to_numpy(), 0
+        flat, at = np.frombuffer(b"".join(rows["weights"].to_pylist()), "<f4"), 0
         for k, v in weights.items() if len(flat) else ():
-            weights[k] = flat[at : at + v.size].reshape(v.shape).astype(np.float32)
+            weights[k] = flat[at : at + v.size].reshape(v.shape)
             at += v.size
     return weights
 
@@ -180,39 +198,41 @@ class SubwordModel:
 
     def __init__(
         self, ids_seen: np.ndarray, starts_after: np.ndarray, kinds: np.ndarray,
-        common: tuple[np.ndarray, np.ndarray, bool], vocabulary: lm.Vocabulary,
-        weights: dict[str, np.ndarray], starts: np.ndarray,
+        common: tuple[np.ndarray, np.ndarray, bool], attention: lm.AttentionModel, starts: np.ndarray,
     ):
         self.share = (ids_seen + 1) / (ids_seen + 1).sum()
         self.kinds = np.maximum(kinds, 1)
         self.total = ids_seen + self.kinds
         self.next_starts = (starts_after + self.kinds * self.share[starts].sum()) / self.total
         self.pairs, self.times, self.complete = common
-        self.vocabulary, self.weights, self.starts = vocabulary, weights, starts
-
-    def log10_words(self, ids: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        self.attention = attention
+
+    def in_context(self, texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text what attention says: the probability of each id, and that a word starts there."""
+        windows = [self.attention.vocabulary.windows(ids) for ids in texts]
+        seen, starts = self.attention.probabilities(np.concatenate(windows))
+        at = 0
+        for ids, x in zip(texts, windows):
+            yield seen[at : at + len(ids)], starts[at : at + len(ids)]
+            at += len(x) * lm.STRIDE
+
+    def log10_words(
+        self, ids: np.ndarray, start: np.ndarray, seen: np.ndarray, starts: np.ndarray,
+    ) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """Of each word given all before it: its ids, and that the next one starts a word.
 
         Ids whose pair is not among the common ones are left out of the sums.
         Their words, pairs, probabilities if the pair never occurred, and what
         each occurrence adds to these come second.
         """
-        if not hasattr(self, "attention"):
-            self.attention = lm.AttentionModel(self.weights)
-            starting = np.bincount(self.vocabulary.class_of, self.starts * 10.0**self.vocabulary.share, lm.CLASSES)
-            self.starting = starting.astype(np.float32)
         keys = pair_keys(ids)
         before = keys >> 16
         at = np.minimum(np.searchsorted(self.pairs, keys), max(len(self.pairs) - 1, 0))
         held = self.pairs[at] == keys if len(self.pairs) else np.zeros(len(keys), bool)
-        by_class, starts = self.attention.log10_probabilities(
-            lm.windows(self.vocabulary.class_of[ids]), self.starting
-        )
-        seen = 10.0 ** (by_class.ravel()[: len(ids)] + self.vocabulary.share[ids])
         adds = PAIR_SHARE / self.total[before]
-        each = adds * self.kinds[before] * self.share[ids] + (1 - PAIR_SHARE) * seen
+        each = adds * self.kinds[before] * self.share[ids] + (1 - PAIR_SHARE) * seen.astype(float)
         each[held] += adds[held] * self.times[at[held]]
-        new = np.log10(PAIR_SHARE * self.next_starts[before] + (1 - PAIR_SHARE) * starts.ravel()[: len(ids)])
+        new = np.log10(PAIR_SHARE * self.next_starts[before] + (1 - PAIR_SHARE) * starts)
         open_ids = np.flatnonzero(~held)[: 0 if self.complete else None]
         left = np.searchsorted(start, open_ids, "right") - 1, keys[open_ids], each[open_ids], adds[open_ids]
         each[open_ids] = 1
@@ -268,8 +288,8 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_dir: str | None
     kinds[followers["id"].to_numpy()] = followers["count"].to_numpy()
     vocabulary = lm.Vocabulary.from_counts(seen, starts)
     model = context.broadcast(SubwordModel(
-        seen, summed(counted, STARTS_AFTER), kinds, common_pairs(pairs), vocabulary,
-        train_attention(counted, vocabulary), starts,
+        seen, summed(counted, STARTS_AFTER), kinds, common_pairs(pairs),
+        lm.AttentionModel(train_attention(counted, vocabulary), vocabulary), starts,
     ))
     known = context.broadcast((common_words, common_times))
 
@@ -282,13 +302,12 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_dir: str | None
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, row = encoding(ranks), TaskContext.get().partitionId() << 40
         common_words, common_times = known.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, _TEXTS) for b in batches for at in range(0, b.num_rows, _TEXTS)):
             out = [[] for _ in range(7)]
-            for text in batch.column(1):
-                words, ids, start = words_and_ids(encoder, text.as_py())
-                sure, (owner, pair, never, adds) = model.value.log10_words(ids, start)
+            texts = [words_and_ids(encoder, text.as_py()) for text in batch.column(1)]
+            in_context = model.value.in_context([ids for _, ids, _ in texts])
+            for (words, ids, start), context in zip(texts, in_context):
+                sure, (owner, pair, never, adds) = model.value.log10_words(ids, start, *context)
                 trusted = trust(np.arange(len(words)))
                 recent = trusted * recent_share(words)
                 subword = np.log10(recent + (1 - trusted) * 10.0**sure + TINY)

@@ -78,17 +78,25 @@ def test_every_id_of_every_text_is_an_example(spark):
     assert sorted(scored) == sorted(want)
 
 
+def small_vocabulary(rng):
+    return lm.Vocabulary.from_counts(rng.integers(0, 50, 900), rng.random(900) < 0.5)
+
+
 def test_gradients():
     rng = np.random.default_rng(0)
-    weights = {k: v + rng.normal(0, 0.1, v.shape).astype(np.float32) for k, v in lm.initial_weights().items()}
-    x = rng.integers(1, lm.CLASSES, (3, lm.WINDOW)).astype(np.uint8)
+    vocabulary = small_vocabulary(rng)
+    weights = {
+        k: v + rng.normal(0, 0.1, v.shape).astype(np.float32) for k, v in lm.initial_weights(vocabulary).items()
+    }
+    x = rng.integers(0, 900, (3, lm.WINDOW)).astype(np.uint16)
 
     def loss(w):
-        found, _ = lm.AttentionModel(w).log10_probabilities(x, np.ones(lm.CLASSES, np.float32))
-        return -found.mean() * math.log(10)
+        found, _ = lm.AttentionModel(w, vocabulary).probabilities(x)
+        return -np.log(found.astype(float)).sum()
 
-    slopes = lm.AttentionModel(weights).gradients(x)
-    for name, slope in slopes.items():
+    for name, (rows, values) in lm.AttentionModel(weights, vocabulary).gradients(x).items():
+        slope = np.zeros_like(weights[name])
+        slope[rows] = values
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
         up, down = ({k: v.copy() for k, v in weights.items()} for _ in range(2))
         up[name][at] += 0.02
@@ -96,5 +104,29 @@ def test_gradients():
         assert (loss(up) - loss(down)) / 0.04 == pytest.approx(slope[at], rel=0.1, abs=1e-4)
 
 
+def test_probabilities_of_all_ids_sum_to_one():
+    rng = np.random.default_rng(1)
+    vocabulary = small_vocabulary(rng)
+    x = np.tile(rng.integers(0, 900, lm.WINDOW).astype(np.uint16), (900, 1))
+    x[:, -1] = np.arange(900)
+    found, _ = lm.AttentionModel(lm.initial_weights(vocabulary), vocabulary).probabilities(x)
+    assert found.reshape(900, -1)[:, -1].sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_attention_tells_rare_ids_apart():
+    rng = np.random.default_rng(2)
+    vocabulary = small_vocabulary(rng)
+    first = vocabulary.first[lm.ALONE]
+    one, other, after_one, after_other = range(first, first + 4)  # all of one class
+    x = rng.integers(0, 20, (4000, lm.WINDOW)).astype(np.uint16)
+    x[::2, -3], x[::2, -1], x[1::2, -3], x[1::2, -1] = one, after_one, other, after_other
+    weights = lm.initial_weights(vocabulary)
+    for seed in range(6):
+        weights = lm.train(weights, vocabulary, x, 0.1, batch=32, seed=seed)
+    x[:, -1] = after_one
+    found = lm.AttentionModel(weights, vocabulary).probabilities(x)[0].reshape(len(x), -1)[:, -1]
+    assert found[::2].mean() > 2 * found[1::2].mean()
+
+
 def test_no_documents(no_docs):
     assert score_documents(no_docs, F.lit(False)).count() == 0
