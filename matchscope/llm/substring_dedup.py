@@ -2,7 +2,8 @@
 
 Texts are cut into overlapping stretches at places that their content chooses,
 so that equal passages meet in one group wherever they stand. A group's suffix
-array then shows which strings of the wanted length recur.
+array then shows which strings of the wanted length recur. Groups too large for
+one task are solved by hashes of the strings, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from matchscope.llm.words import mix, powers
 LENGTH = 400
 #: Bytes that choose where a stretch is anchored.
 ANCHOR = 48
+#: Different stretches of one anchor that a task takes at most.
+MANY = 2_000
+#: Neighbouring strings that are first judged by the bytes they have in common.
+_SLICE = 32
 _BLOCK = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 _VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -208,6 +213,58 @@ def _recurring(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _recurring_by_hash(texts: DataFrame, length: int) -> DataFrame:
+    """The same as ``_recurring`` for any number of stretches of one anchor.
+
+    Equal strings have their anchor in the same place, so the bytes that a slice
+    of neighbouring strings shares must recur before any of these strings can.
+    Only strings of such slices are counted, by 128-bit hash.
+    """
+
+    def slices(text: bytes, at: int) -> Iterator[tuple[int, range]]:
+        last = len(text) - length
+        for k in range(-at // _SLICE, (last - at) // _SLICE + 1):
+            begin = at + k * _SLICE
+            shared = hashlib.md5(text[begin + _SLICE - 1 : begin + length] + k.to_bytes(8, "little", signed=True))
+            yield (
+                int.from_bytes(shared.digest()[:8], "little", signed=True),
+                range(max(0, begin), min(last + 1, begin + _SLICE)),
+            )
+
+    def shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                value for text, at in zip(batch["text"].to_pylist(), batch["at"].to_pylist())
+                for value, _ in slices(text, at)
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["value"])
+
+    again = texts.mapInArrow(shared_parts, "value long").groupBy("value").count().where("count > 1")
+    wanted = bit_table(again.select("value"))
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
+            rows, starts, hashes = [], [], []
+            for row, (text, at) in enumerate(zip(batch["text"].to_pylist(), batch["at"].to_pylist())):
+                for value, places in slices(text, at):
+                    if wanted.value[value & (len(wanted.value) - 1)]:
+                        rows += [row] * len(places)
+                        starts += places
+                        hashes += [hashlib.md5(text[start : start + length]).digest() for start in places]
+            taken = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["anchor"].take(taken), batch["stretch"].take(taken), pa.array(starts, pa.int32()),
+                 pa.array(hashes, pa.binary())],
+                ["anchor", "stretch", "start", "string"],
+            )
+
+    every = texts.mapInArrow(strings, "anchor long, stretch binary, start int, string binary")
+    recurring = every.groupBy("string").count().where("count > 1").select("string")
+    return every.join(recurring, "string", "left_semi").groupBy("anchor", "stretch").agg(
+        F.collect_list(F.array("start", "start")).alias("runs")
+    )
+
+
 KEPT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -223,10 +280,17 @@ def remove_recurring_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     work = Workspace(docs.sparkSession, "substring-dedup")
     found = work.keep(_scan(docs, length, None), "stretches")
     counts = work.keep(found.groupBy("anchor", "stretch").count(), "counts")
-    several = counts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    sizes = counts.groupBy("anchor").agg(F.count("*").alias("n"))
+    several = sizes.where(f"n BETWEEN 2 AND {MANY}").select("anchor")
+    many = work.keep(sizes.where(f"n > {MANY}").select("anchor"), "many")
     wanted = bit_table(several.select(F.col("anchor").alias("value")))
     texts = _scan(docs, length, wanted).join(counts, ["anchor", "stretch"]).join(several, "anchor", "left_semi")
     partly = work.keep(_recurring(texts.dropDuplicates(["anchor", "stretch"]), length), "recurring")
+    if not many.isEmpty():
+        wanted_too = bit_table(many.select(F.col("anchor").alias("value")))
+        texts = _scan(docs, length, wanted_too).join(F.broadcast(many), "anchor", "left_semi")
+        texts = work.keep(texts.dropDuplicates(["anchor", "stretch"]), "texts")
+        partly = partly.unionByName(work.keep(_recurring_by_hash(texts, length), "recurring-by-hash"))
 
     resolved = counts.join(partly, ["anchor", "stretch"], "left").where("count > 1 OR size(runs) > 0")
     whole = F.array(F.array(F.col("first"), F.col("last")))

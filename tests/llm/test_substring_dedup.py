@@ -8,6 +8,7 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
+from matchscope.llm import substring_dedup
 from matchscope.llm.substring_dedup import remove_recurring_passages
 from matchscope.llm.suffix_array import suffix_array
 
@@ -53,5 +54,24 @@ def test_same_as_brute_force(spark, odd_docs):
     )
 
 
+def test_one_task_never_takes_a_large_group(spark, monkeypatch):
+    rng = random.Random(5)
+    shared = [prose(rng, 60)[:size] for size in (90, 130, 300)]
+    texts = [prose(rng, 30) + rng.choice(shared) + prose(rng, 30) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    largest, recurring = [], substring_dedup._recurring
+
+    def watched(texts, length):
+        largest.append(max([r["count"] for r in texts.select("anchor").groupBy("anchor").count().collect()], default=0))
+        return recurring(texts, length)
+
+    monkeypatch.setattr(substring_dedup, "_recurring", watched)
+    monkeypatch.setattr(substring_dedup, "MANY", 5, raising=False)
+    got = {r["doc_id"]: tuple(r)[1:] for r in remove_recurring_passages(docs, length=100).collect()}
+    assert got == dict(enumerate(brute_force(texts, 100)))
+    assert sum(row[1] for row in got.values()) > 0
+    assert max(largest) <= 5
+
+
 def test_no_documents(no_docs):
     assert remove_recurring_passages(no_docs).count() == 0
