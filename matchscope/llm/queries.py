@@ -47,9 +47,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from one batch of all documents."""
+    """Documents and tokens by source, language and tokenizer, after batches of changes that end in the given table.
+
+    A quarter of the documents first has a shorter text, a quarter another
+    source, and a quarter is deleted and comes back. The revisions arrive twice.
+    """
     counts = TokenCounts(spark, Workspace(spark, "token-counts").path)
-    counts.apply(read(spark, data_dir, "documents"), "initial-load")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
+    shorter = F.expr("left(text, length(text) div 2)")
+    first = docs.withColumn("text", F.when(part == 1, shorter).otherwise(F.col("text")))
+    first = first.withColumn("source", F.when(part == 2, F.lit("unsorted")).otherwise(F.col("source")))
+    gone = part == 3
+    revisions = docs.where(part > 0).withColumn("deleted", gone).withColumn("text", F.when(~gone, F.col("text")))
+    counts.apply(first, "initial-load")
+    for _ in range(2):
+        counts.apply(revisions, "revisions")
+    counts.apply(docs.where(gone), "returned")
     return counts.totals()
 
 

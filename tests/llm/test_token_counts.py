@@ -7,8 +7,10 @@ from collections import Counter
 
 from tokenizers import Tokenizer
 
+from matchscope.llm.queries import token_totals
 from matchscope.llm.storage import Workspace
 from matchscope.llm.token_counts import TokenCounts
+from tests.conftest import SMALL
 
 SCHEMA = "doc_id long, text string, source string, lang string, deleted boolean, tokens string"
 
@@ -44,3 +46,18 @@ def test_totals_follow_changes(spark):
     assert apply("b-2", [(1, "one two three four", "a", "en", None), (2, None, None, None, True), (9, "x", "a", "de", None)])
     assert apply("b-3", [(1, "moved", "b", "fr", None), (None, None, None, None, True), (77, None, None, None, True)])
     assert apply("b-4", [])
+
+
+def test_totals_follow_changes_to_the_given_table(spark, tmp_path, monkeypatch):
+    batches, apply = [], TokenCounts.apply
+
+    def watched(self, changes, batch):
+        deletes = changes.where("deleted").count() if "deleted" in changes.columns else 0
+        batches.append((batch, deletes > 0, apply(self, changes, batch)))
+
+    monkeypatch.setattr(TokenCounts, "apply", watched)
+    got = sorted(map(tuple, token_totals(spark, SMALL).collect()), key=str)
+    once = TokenCounts(spark, str(tmp_path))
+    apply(once, spark.read.parquet(f"{SMALL}/documents.parquet"), "all")
+    assert got == sorted(map(tuple, once.totals().collect()), key=str)
+    assert [b[1:] for b in batches] == [(False, True), (True, True), (True, False), (False, True)]
