@@ -145,6 +145,13 @@ def dedupe_snapshots(spark: SparkSession, data_dir: str, table: str = "snapshots
     return stored.select(*C.KEY, "checkpoint", "source_file", "file_modified", "kills", "gold_earned")
 
 
+def save_training_tables(spark: SparkSession, data_dir: str, prefix: str = "training") -> DataFrame:
+    """Store a ready-to-train table per column profile; report the rows that each loses to missing values."""
+    from matchscope.plans.training_tables import save_training_tables as save
+
+    return save(spark, _eligible(spark, data_dir), prefix)
+
+
 def export_long_matches_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export raw rows of long matches as CSV folders per checkpoint and read them back."""
     target = target or fresh_path(spark, "exports", "long_matches")
@@ -354,6 +361,23 @@ def forest_single_table(spark: SparkSession, data_dir: str) -> DataFrame:
                            model_path=table_path(spark, "forest_model"))
 
 
+def score_new_deliveries(spark: SparkSession, data_dir: str, model: str = "delivery_forest") -> DataFrame:
+    """Chance of a win for every delivered snapshot of an eligible player, from a stored forest.
+
+    The forest of all eligible stored rows is fitted and kept as ``model`` in
+    the warehouse; the deliveries are scored by what is loaded from there.
+    """
+    from matchscope.plans import experiments as X
+    from matchscope.plans.scoring import predict_outcomes, without_forecast
+    from matchscope.sources.delivery import loaded_rows, parse_lines
+
+    path = table_path(spark, model)
+    fit = X.forest_single(spark, load_snapshots(spark, data_dir), _grid(spark, data_dir), model_path=path).first()
+    rows = cohorts.eligible_snapshots(loaded_rows(parse_lines(load_parquet(spark, data_dir, "snapshot_csv"))))
+    scored = predict_outcomes(rows, path) if fit["status"] == "ok" else without_forecast(rows)
+    return scored.select("source_file", "source_line", *C.KEY, "win_probability", "predicted_win")
+
+
 def forest_by_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchscope.plans import experiments as X
 
@@ -430,6 +454,13 @@ def hero_patch_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return cramers_v(_eligible(spark, data_dir), "hero_name", "patch")
 
 
+def association_nominal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cramér's V between every two of hero, patch, ability-upgrade slots and item slots."""
+    from matchscope.operators.nominal import nominal_associations
+
+    return nominal_associations(_eligible(spark, data_dir))
+
+
 def association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchscope.operators.association import reduced_frame_associations
 
@@ -447,6 +478,13 @@ def ingest_checkpoint_csv(spark: SparkSession, data_dir: str, table: str = "deli
     return read_table(spark, stored.table).select(*INGEST_COLUMNS)
 
 
+def inferred_types_by_folder(spark: SparkSession, data_dir: str, prefix: str = "inferred") -> DataFrame:
+    """Store each delivered checkpoint folder with types found from its values; return those types."""
+    from matchscope.sources.inference import store_inferred_folders
+
+    return store_inferred_folders(spark, load_parquet(spark, data_dir, "snapshot_csv"), prefix)
+
+
 def validate_csv_deliveries(spark: SparkSession, data_dir: str,
                             quarantine_table: str = "delivery_quarantine") -> DataFrame:
     """Quarantine every delivered line that cannot be loaded, with its reason."""

@@ -28,7 +28,8 @@ from matchscope.functions.encoding import fit_ranges, hero_vocabulary, indicator
 ID_COLS = ["time", "matchId", "player_slot", "source_file"]
 
 
-def _finite(c: str) -> Column:
+def is_finite(c: str) -> Column:
+    """Neither NULL nor NaN."""
     col = F.col(c)
     return col.isNotNull() & ~F.isnan(col.cast("double"))
 
@@ -37,7 +38,7 @@ def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows with no NULL (and no NaN) in any of ``cols``; repeats stay."""
     cond = F.lit(True)
     for c in cols:
-        cond = cond & (_finite(c) if c != "hero_name" else F.col(c).isNotNull())
+        cond = cond & (is_finite(c) if c != "hero_name" else F.col(c).isNotNull())
     return df.where(cond)
 
 

@@ -3,10 +3,9 @@
 Exports arrive as one folder per checkpoint (``300``, ``600`` … ``END``, or
 ``checkpoint=300`` style), each holding CSV files with a header line.
 
-* :func:`read_checkpoint_folders` is the production path: one scan of every
-  folder with the declared schema (no inference pass), columns checked
-  against each file's header by name, and ``checkpoint`` taken from the
-  folder of each file.
+* :func:`read_snapshot_csv` reads one folder with the declared schema and
+  refuses files whose header differs. (:mod:`matchscope.sources.delivery`
+  reads dirty folders, binding fields by each file's own header.)
 * :func:`read_inferred_folders` reproduces per-folder type inference: each
   folder is read with types inferred from its own values, so the same column
   can come back as an integer in one checkpoint and a double in another.
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from matchscope import columns as C
 from matchscope.session import list_subfolders
-from matchscope.sources.tables import save_table
 
 
 def folder_checkpoint(folder: str) -> str:
@@ -43,16 +41,6 @@ def read_snapshot_csv(spark: SparkSession, path: str, infer: bool = False) -> Da
     return reader.schema(C.RAW_SCHEMA).option("enforceSchema", False).csv(path)
 
 
-def read_checkpoint_folders(spark: SparkSession, root: str) -> DataFrame:
-    """All CSV files under ``root/<checkpoint>/`` with the declared raw schema, tagged by folder."""
-    df = (spark.read.schema(C.RAW_SCHEMA).option("header", True).option("sep", ";")
-          .option("enforceSchema", False).option("recursiveFileLookup", True)
-          .csv(root))
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    checkpoint = F.when(folder.contains("="), F.substring_index(folder, "=", -1)).otherwise(folder)
-    return df.withColumn("checkpoint", checkpoint)
-
-
 def read_inferred_folders(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Each checkpoint folder read with its own inferred schema, keyed by checkpoint."""
     out = {}
@@ -63,28 +51,6 @@ def read_inferred_folders(spark: SparkSession, root: str) -> dict[str, DataFrame
     return out
 
 
-def store_inferred_folders(spark: SparkSession, root: str, prefix: str) -> dict[str, str]:
-    """Store every folder as its own table ``<prefix>_<checkpoint>``, as loaded (types as inferred)."""
-    names = {}
-    for checkpoint, df in read_inferred_folders(spark, root).items():
-        names[checkpoint] = save_table(df, f"{prefix}_{checkpoint}")
-    return names
-
-
-def inferred_schema_report(frames: dict[str, DataFrame]) -> DataFrame:
-    """One row per (checkpoint, column): the type inference chose and whether it matches the declared type."""
-    spark = next(iter(frames.values())).sparkSession
-    rows = []
-    for checkpoint, df in frames.items():
-        for field in df.schema.fields:
-            declared = C.RAW_TYPES.get(field.name)
-            rows.append((checkpoint, field.name, field.dataType.simpleString(),
-                         declared.simpleString() if declared is not None else None,
-                         declared is not None and declared == field.dataType))
-    return spark.createDataFrame(
-        rows, "checkpoint string, column string, inferred_type string, declared_type string, matches boolean")
-
-
 def union_inferred(frames: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     """The given columns of every folder, cast to their declared types and stacked with the checkpoint."""
     parts = [df.select(*[F.col(c).try_cast(C.RAW_TYPES[c]).alias(c) for c in columns])

@@ -59,17 +59,24 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | str | None =
     spark = df.sparkSession
     folders = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     path = table_path(spark, name)
-    if folders:
-        # Rows of one folder meet in few tasks, so that it gets few files; large folders are split.
-        df.hint("rebalance", *folders).write.mode(mode).partitionBy(*folders).parquet(path)
-    else:
-        df.write.mode(mode).parquet(path)
+    write_partitioned(df, path, folders, mode)
     stated = json.dumps(declared_schema(df.schema, folders).jsonValue())
     spark.createDataFrame([(stated,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}.schema")
     read_table(spark, name).createOrReplaceTempView(name)
     return name
 
 
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> None:
+    """Write Parquet with a folder per value of ``partition_by``.
+
+    Rows of one folder meet in few tasks, so that it gets few files; large folders are split.
+    """
+    if partition_by:
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+
+
 def scan_table(spark: SparkSession, table: str, checkpoint: str | None = None) -> DataFrame:
     """A stored table, or one checkpoint of it (a partition filter)."""
     df = read_table(spark, table)

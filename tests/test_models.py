@@ -11,6 +11,7 @@ from matchscope.operators.cohorts import eligible_snapshots
 from matchscope.operators.slicing import progress_slices
 from matchscope.plans import experiments as X
 from matchscope.plans import models
+from matchscope.plans.scoring import predict_outcomes
 from matchscope.sources.tables import load_parquet, load_snapshots
 
 from .conftest import SMALL
@@ -39,13 +40,48 @@ def test_forest_single_beats_majority(spark, snaps, grid):
     assert row["accuracy"] > 0.6
 
 
-def test_stored_forest_scores_rows(spark, snaps, grid, tmp_path):
-    path = str(tmp_path / "forest")
-    row = X.forest_single(spark, snaps, grid, model_path=path).first()
-    scored = X.predict_outcomes(eligible_snapshots(snaps).where("win IS NOT NULL"), path)
-    assert scored.count() == row["n_rows"]
-    once, again = (X.predict_outcomes(eligible_snapshots(snaps), path).agg(F.sum("prediction")).first() for _ in "ab")
-    assert once == again
+@pytest.fixture(scope="module")
+def stored_forest(spark, snaps, grid, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model") / "forest")
+    return path, X.forest_single(spark, snaps, grid, model_path=path).first()
+
+
+def test_stored_forest_scores_rows(snaps, stored_forest):
+    path, fit = stored_forest
+    rows = eligible_snapshots(snaps).where("win IS NOT NULL")
+    scored = predict_outcomes(rows, path)
+    assert scored.count() == rows.count()
+    complete = scored.where("win_probability IS NOT NULL")
+    assert complete.count() == fit["n_rows"]
+    assert complete.where("win_probability BETWEEN 0 AND 1 AND predicted_win IN (0, 1)").count() == fit["n_rows"]
+    right = complete.where("predicted_win = win").count() / fit["n_rows"]
+    assert right > 0.6, "the forecast is the outcome itself, not its index by frequency"
+
+
+def test_forecast_of_a_row_stands_alone(snaps, stored_forest):
+    path, _ = stored_forest
+    key = ["time", "matchId", "player_slot", "source_file"]
+    rows = eligible_snapshots(snaps)
+    together = {tuple(r[c] for c in key): r["win_probability"] for r in predict_outcomes(rows, path).collect()}
+    few = predict_outcomes(rows.where("player_slot = 3").repartition(3), path).collect()
+    assert few and all(together[tuple(r[c] for c in key)] == r["win_probability"] for r in few)
+
+
+def test_strangers_and_gaps_are_scored(snaps, stored_forest):
+    """Rows made up for the test: an unknown hero and version, no outcome, a missing or NaN statistic."""
+    path, _ = stored_forest
+    scored = predict_outcomes(eligible_snapshots(snaps), path).where("win_probability IS NOT NULL")
+    row = snaps.sparkSession.createDataFrame([scored.orderBy("matchId", "time", "player_slot").first()], scored.schema)
+
+    def chance(**changes):
+        return predict_outcomes(row.withColumns({c: F.lit(v) for c, v in changes.items()}), path).first()
+
+    assert chance(hero_name="nobody_knows")["win_probability"] is not None
+    assert chance(patch=99, ability_aghanim=7.0)["predicted_win"] in (0, 1)
+    assert chance(win=None)["win_probability"] == chance()["win_probability"]
+    assert predict_outcomes(row.drop("win"), path).first()["win_probability"] == chance()["win_probability"]
+    for missing in ({"kills": None}, {"armor": float("nan")}, {"hero_name": None}):
+        assert (chance(**missing)["win_probability"], chance(**missing)["predicted_win"]) == (None, None)
 
 
 def test_forest_is_repeatable(spark, snaps, grid):
