@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchscope.llm import (
+    collocations,
     decontamination,
     fingerprints,
+    hard_negatives,
     language_id,
+    license_scan,
     line_dedup,
     lm_scoring,
     ngram_join,
@@ -113,3 +116,26 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
         "near_edited", "near_next",
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences every document names or is put under, and where."""
+    found = license_scan.scan_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_words", F.size("phrase_words").cast("long").alias("n_base"),
+        F.array_min("phrase_words").alias("first_word"), F.array_max("phrase_words").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+        "score", "notices",
+    )
+
+
+def hard_negatives_of_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; a seventh of all vectors gets the next label first."""
+    rows = read(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.mine_phrases(read(spark, data_dir, "documents"))

@@ -55,8 +55,12 @@ class WordHasher:
         return mix((sums[end - 1] - before) * down[start] + (end - start).astype(np.uint64))
 
     def __call__(self, text: str | None) -> np.ndarray:
-        """Hashes of all words in order. Long texts are hashed in blocks that end between words."""
-        raw = np.frombuffer((text or "").encode(), np.uint8)
+        """Hashes of all words in order."""
+        return self.of_bytes((text or "").encode())
+
+    def of_bytes(self, text: bytes) -> np.ndarray:
+        """The same for UTF-8 bytes. Long texts are hashed in blocks that end between words."""
+        raw = np.frombuffer(text, np.uint8)
         found, at = [], 0
         while at < len(raw):
             size = BLOCK
