@@ -2,8 +2,9 @@
 
 Texts are read as walks through a graph whose nodes are runs of three words and
 whose edges are runs of four. Only edges are counted: every word begins one run
-of up to four words, shorter where a piece of text ends. How often a shorter run
-occurs is what flows out of its node, plus the runs that ended there.
+of up to four words, shorter where a piece of text ends or rare neighbours follow.
+How often a shorter run occurs is what flows out of its node, plus the runs that
+ended there.
 """
 
 from __future__ import annotations
@@ -27,18 +28,19 @@ WORDS = [f"w{i}" for i in range(LONGEST)]
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GAPS = b" \t"
 #: Bytes of text that a task turns into runs at a time.
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 hashed_words = WordHasher(PIECE_ENDS + GAPS)
 _ends_piece = np.zeros(256, bool)
 _ends_piece[list(PIECE_ENDS)] = True
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def frequent_words(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Words that occur often enough to be in a phrase (lang, word, key), and each language's number of words."""
+def word_counts(docs: DataFrame, least: int) -> DataFrame:
+    """lang, word, n for words frequent enough to be in a phrase; all others of a language share a null word."""
     words = F.explode(F.split(F.translate("text", _UPPER, _LOWER), r"[ \t.,;:!?\n\x0B\f\r]+"))
     counts = docs.select("lang", words.alias("word")).where("word != ''").groupBy("lang", "word").count()
-    return counts.where(F.col("count") >= least), counts.groupBy("lang").agg(F.sum("count").alias("n"))
+    named = F.when(F.col("count") >= least, F.col("word")).alias("word")
+    return counts.groupBy("lang", named).agg(F.sum("count").alias("n"))
 
 
 @F.arrow_udf(T.LongType())
@@ -59,63 +61,85 @@ def ahead(x: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def runs(texts: list[bytes], salts: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different runs of up to four likely frequent words, one per word, and how often each occurs.
-
-    A run ends at the end of its piece of text and before a word that is too
-    rare for any phrase. Missing words are 0.
-    """
+def word_keys(texts: list[bytes], salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every word, and whether the next word is in the same piece of text."""
     joined = b"\n".join(texts)
     raw = np.frombuffer(joined, np.uint8)
     key = hashed_words.of_bytes(joined)
     if not len(key):
-        return np.empty((0, LONGEST), np.int64), np.empty(0, np.int64)
+        return key, np.empty(0, bool)
     inside = np.take(hashed_words.in_word, raw)
     start = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
     text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), start, "right")
-    key = mix(key ^ salts[text])
-    known = flags[key & np.uint64(BITS - 1)]
     piece = np.cumsum(np.take(_ends_piece, raw), dtype=np.int32)[start]
-    goes_on = np.append(known[1:] & (piece[1:] == piece[:-1]), False)
-    columns, alive = [np.where(known, key, np.uint64(0))], known
-    for k in range(1, LONGEST):
-        alive = alive & ahead(goes_on, k - 1)
-        columns.append(np.where(alive, ahead(key, k), np.uint64(0)))
-    grams = np.stack(columns, axis=1)[known]
-    name = grams[:, 0]
-    for k in range(1, LONGEST):
-        name = mix(name) + grams[:, k]
-    _, first, times = np.unique(name, return_index=True, return_counts=True)
-    return grams[first].view(np.int64), times
-
-
-def count_edges(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """w0 to w3 and n: how often each longest run begins, over all texts."""
+    return mix(key ^ salts[text]), np.append(piece[1:] == piece[:-1], False)
+
+
+def pairs(key: np.ndarray, together: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word and its next, and whether both are likely frequent and in one piece."""
+    known = words[key & np.uint64(BITS - 1)]
+    return mix(key) + ahead(key, 1), known & ahead(known, 1) & together
+
+
+def count_by_block(docs: DataFrame, count, names: list[str]) -> DataFrame:
+    """Sum what ``count(keys, together)`` finds in every block of texts: columns ``names`` and n."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[bytes] = []
-        salts: list[int] = []
+        texts, salts, size = [], [], 0
 
-        def flush() -> pa.RecordBatch:
-            grams, times = runs(waiting, np.array(salts, np.int64).view(np.uint64), frequent.value)
-            waiting.clear()
-            salts.clear()
-            return pa.RecordBatch.from_arrays([*map(pa.array, grams.T.copy()), pa.array(times)], [*WORDS, "n"])
+        def found() -> pa.RecordBatch:
+            columns, times = count(*word_keys(texts, np.array(salts, np.int64).view(np.uint64)))
+            return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(times)],
+                                              [*names, "n"])
 
-        size = 0
         for batch in batches:
             for text, salt in zip(batch["text"], batch["salt"].to_pylist()):
-                waiting.append(text.as_buffer().to_pybytes())
+                texts.append(text.as_buffer().to_pybytes())
                 salts.append(salt)
-                size += len(waiting[-1])
+                size += len(texts[-1])
                 if size >= BLOCK:
-                    yield flush()
-                    size = 0
-        if waiting:
-            yield flush()
+                    yield found()
+                    texts, salts, size = [], [], 0
+        if texts:
+            yield found()
+
+    rows = docs.select("text", language_salt().alias("salt")).mapInArrow(
+        counted, ", ".join(f"{name} long" for name in [*names, "n"]))
+    return rows.groupBy(*names).agg(F.sum("n").alias("n"))
 
-    edges = docs.select("text", language_salt().alias("salt")).mapInArrow(
-        counted, ", ".join(f"{w} long" for w in WORDS) + ", n long")
-    return edges.groupBy(*WORDS).agg(F.sum("n").alias("n"))
+
+def frequent_pairs(docs: DataFrame, words: Broadcast, least: int) -> DataFrame:
+    """Numbers of neighbouring words that occur often enough to be in a phrase."""
+    def count(key: np.ndarray, together: np.ndarray):
+        name, both = pairs(key, together, words.value)
+        found, times = np.unique(name[both], return_counts=True)
+        return [found], times
+
+    return count_by_block(docs, count, ["value"]).where(F.col("n") >= least).select("value")
+
+
+def count_edges(docs: DataFrame, words: Broadcast, neighbours: Broadcast) -> DataFrame:
+    """w0 to w3 and n: how often each longest run begins, over all texts.
+
+    One run begins at every word that is likely frequent. It ends with its piece
+    of text and between neighbours too rare for any phrase, so no occurrence of
+    a frequent run is cut. Missing words are 0.
+    """
+    def count(key: np.ndarray, together: np.ndarray):
+        name, both = pairs(key, together, words.value)
+        goes_on = both & neighbours.value[name & np.uint64(BITS - 1)]
+        alive = words.value[key & np.uint64(BITS - 1)]
+        begins, columns = alive, [key]
+        for k in range(1, LONGEST):
+            alive = alive & ahead(goes_on, k - 1)
+            columns.append(np.where(alive, ahead(key, k), np.uint64(0)))
+        columns = [c[begins] for c in columns]
+        name = columns[0]
+        for column in columns[1:]:
+            name = mix(name) + column
+        _, first, times = np.unique(name, return_index=True, return_counts=True)
+        return [c[first] for c in columns], times
+
+    return count_by_block(docs, count, WORDS)
 
 
 def run_counts(edges: DataFrame, least: int, work: Workspace) -> DataFrame:
@@ -180,9 +204,11 @@ def mine_phrases(
     """
     work = Workspace(docs.sparkSession, "phrases")
     docs = docs.where("text IS NOT NULL").select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    words, totals = frequent_words(docs, least)
-    words = work.keep(words.select("lang", "word", word_key("word", language_salt()).alias("key")), "words")
-    edges = work.keep(count_edges(docs, bit_table(words.select(F.col("key").alias("value")))), "edges")
+    all_words = work.keep(word_counts(docs, least), "words")
+    totals = all_words.groupBy("lang").agg(F.sum("n").alias("n"))
+    words = all_words.where("word IS NOT NULL").select("lang", "word", word_key("word", language_salt()).alias("key"))
+    known = bit_table(words.select(F.col("key").alias("value")))
+    edges = work.keep(count_edges(docs, known, bit_table(frequent_pairs(docs, known, least))), "edges")
     counts = work.keep(run_counts(edges, least, work), "counts")
     work.drop("edges", *[f"flow-{size}" for size in range(1, LONGEST)])
 
