@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +46,7 @@ def word_counts(docs: DataFrame, least: int) -> DataFrame:
 @F.arrow_udf(T.LongType())
 def word_key(word: pa.Array, salt: pa.Array) -> pa.Array:
     """The number that stands for a word of one language in runs."""
-    plain = np.array([hashed_words(w)[0] for w in word.to_pylist()], np.uint64)
+    plain = hashed_words("\n".join(word.to_pylist()))
     return pa.array(mix(plain ^ salt.to_numpy().view(np.uint64)).view(np.int64))
 
 
@@ -239,8 +239,8 @@ def mine_phrases(
     spelled = scored.select("*", F.posexplode("run").alias("place", "key")).join(words, "key")
     phrase = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ")
     spelled = spelled.groupBy("run", "a", "l", "r", "score").agg(F.first("lang").alias("lang"), phrase.alias("phrase"))
-    ranked = spelled.withColumn("rank", F.expr(
-        "row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)").cast("long"))
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = spelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     paths = compact_paths(counts.where(F.col("size") == LONGEST), work).select(run.alias("run"), F.col("head").alias("passage"))
-    return ranked.where(F.col("rank") <= best).join(totals, "lang").join(paths, "run", "left").select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score", "passage")
+    return ranked.join(totals, "lang").join(paths, "run", "left").select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score", "passage")
