@@ -120,15 +120,16 @@ def frequent_pairs(docs: DataFrame, words: Broadcast, least: int) -> DataFrame:
 def count_edges(docs: DataFrame, words: Broadcast, neighbours: Broadcast) -> DataFrame:
     """w0 to w3 and n: how often each longest run begins, over all texts.
 
-    One run begins at every word that is likely frequent. It ends with its piece
-    of text and between neighbours too rare for any phrase, so no occurrence of
-    a frequent run is cut. Missing words are 0.
+    A run begins at every word. It ends with its piece of text and between
+    neighbours too rare for any phrase, so no occurrence of a frequent run is
+    cut. Missing words are 0; runs of a single word are not passed on, since
+    words have been counted before.
     """
     def count(key: np.ndarray, together: np.ndarray):
         name, both = pairs(key, together, words.value)
         goes_on = both & neighbours.value[name & np.uint64(BITS - 1)]
         alive = words.value[key & np.uint64(BITS - 1)]
-        begins, columns = alive, [key]
+        begins, columns = alive & goes_on, [key]
         for k in range(1, LONGEST):
             alive = alive & ahead(goes_on, k - 1)
             columns.append(np.where(alive, ahead(key, k), np.uint64(0)))
@@ -143,13 +144,13 @@ def count_edges(docs: DataFrame, words: Broadcast, neighbours: Broadcast) -> Dat
 
 
 def run_counts(edges: DataFrame, least: int, work: Workspace) -> DataFrame:
-    """Counts of all runs of one to four words that occur ``least`` times, from the edges alone.
+    """Counts of all runs of two to four words that occur ``least`` times, from the edges alone.
 
     Every level is the flow out of the nodes of the level below: what goes on
     to another word, and what ended with the run.
     """
     level, found = edges, None
-    for size in range(LONGEST, 0, -1):
+    for size in range(LONGEST, 1, -1):
         shorter = [F.col(w) if k < size else F.lit(0).cast("long").alias(w) for k, w in enumerate(WORDS)]
         if size < LONGEST:
             level = work.keep(level.groupBy(*WORDS[:size]).agg(F.sum("n").alias("n")), f"flow-{size}")
@@ -206,11 +207,13 @@ def mine_phrases(
     docs = docs.where("text IS NOT NULL").select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     all_words = work.keep(word_counts(docs, least), "words")
     totals = all_words.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = all_words.where("word IS NOT NULL").select("lang", "word", word_key("word", language_salt()).alias("key"))
+    words = all_words.where("word IS NOT NULL").select("lang", "word", "n", word_key("word", language_salt()).alias("key"))
     known = bit_table(words.select(F.col("key").alias("value")))
     edges = work.keep(count_edges(docs, known, bit_table(frequent_pairs(docs, known, least))), "edges")
-    counts = work.keep(run_counts(edges, least, work), "counts")
-    work.drop("edges", *[f"flow-{size}" for size in range(1, LONGEST)])
+    none = F.lit(0).cast("long")
+    single = words.select(F.col("key").alias(WORDS[0]), *[none.alias(w) for w in WORDS[1:]], "n", F.lit(1).alias("size"))
+    counts = work.keep(run_counts(edges, least, work).union(single), "counts")
+    work.drop("edges", *[f"flow-{size}" for size in range(2, LONGEST)])
 
     run = F.array(*WORDS)
     phrases = counts.where("size > 1").select(run.alias("run"), "size", F.col("n").alias("a"))
@@ -236,7 +239,7 @@ def mine_phrases(
     scored = work.keep(cuts.groupBy("run", "a").agg(lowest).select("run", "a", "at.score", "at.l", "at.r"), "scored")
 
     # Words for their numbers, in order.
-    spelled = scored.select("*", F.posexplode("run").alias("place", "key")).join(words, "key")
+    spelled = scored.select("*", F.posexplode("run").alias("place", "key")).join(words.drop("n"), "key")
     phrase = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ")
     spelled = spelled.groupBy("run", "a", "l", "r", "score").agg(F.first("lang").alias("lang"), phrase.alias("phrase"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
