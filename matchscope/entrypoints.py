@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchscope import columns as C
 from matchscope.functions import derived, encoding, metrics
-from matchscope.operators import cohorts, profiles, shares, slicing, splits
+from matchscope.operators import cohorts, outcomes, profiles, shares, slicing, splits
 from matchscope.plans import tables as jobs
 from matchscope.session import fresh_path
 from matchscope.sources.tables import (
@@ -106,7 +106,11 @@ def split_column_families(spark: SparkSession, data_dir: str, prefix: str = "sna
 
 def build_union_repository(spark: SparkSession, data_dir: str,
                            table: str = "union_repository") -> DataFrame:
-    """Store the eligible rows of all checkpoints as one repository table; log its size and first rows."""
+    """Store the eligible rows of all checkpoints as one repository table.
+
+    Its number of rows and its first 20 rows are kept beside it, as the tables
+    ``<table>_size`` and ``<table>_preview``.
+    """
     repo = jobs.build_repository(spark, [load_snapshots(spark, data_dir)], table)
     return read_table(spark, repo.table).select(
         *C.KEY, "checkpoint", "source_file", "match_total_duration")
@@ -198,6 +202,31 @@ def hero_end_win_rate_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.end_win_rate_by_patch(_eligible(spark, data_dir))
 
 
+def player_gains_between_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold, experience and scores that each player gained since the snapshot before."""
+    return outcomes.player_gains(load_snapshots(spark, data_dir))
+
+
+def hero_pair_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate of every two heroes that played in one team."""
+    return outcomes.hero_pairs(load_snapshots(spark, data_dir))
+
+
+def gold_lead_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the team ahead in gold at each checkpoint wins."""
+    return outcomes.gold_leads(load_snapshots(spark, data_dir))
+
+
+def final_item_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who hold each item at the end of the match, and their win rate."""
+    return outcomes.final_items(load_snapshots(spark, data_dir))
+
+
+def hero_skill_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abilities that each hero's players choose at each upgrade."""
+    return outcomes.skill_order(load_snapshots(spark, data_dir))
+
+
 def hero_win_rate_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.hero_win_rate(_wide(spark, data_dir), ["slice_lo"])
 
@@ -235,6 +264,11 @@ def checkpoint_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.checkpoint_coverage(load_snapshots(spark, data_dir))
 
 
+def checkpoint_stat_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every statistic per checkpoint and game version, beside the version before."""
+    return profiles.stat_drift(_eligible(spark, data_dir))
+
+
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.eligibility_funnel(load_snapshots(spark, data_dir))
 
@@ -390,6 +424,13 @@ def forest_by_wide_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.forest_by_wide_slice(spark, load_snapshots(spark, data_dir), _grid(spark, data_dir))
 
 
+def forest_feature_importance_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features decide the forest of each 20-point slice: early against late in the match."""
+    from matchscope.plans import experiments as X
+
+    return X.forest_importance_by_wide_slice(spark, load_snapshots(spark, data_dir), _grid(spark, data_dir))
+
+
 def forest_slice_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchscope.plans import experiments as X
 

@@ -146,6 +146,22 @@ def latest_version(df: DataFrame, key: list[str] | None = None,
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def stat_drift(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Mean of each statistic per checkpoint and game version, beside the mean of the version before.
+
+    Only versions present at the checkpoint count as before; rows without a
+    version are a group of their own, which neither has nor is a predecessor.
+    """
+    cols = cols or C.STATISTICS
+    wide = df.groupBy("checkpoint", "patch").agg(*[
+        f(finite(c)).alias(f"{name}{i}") for i, c in enumerate(cols) for name, f in (("_n", F.count), ("_m", F.avg))])
+    rows = _unpivot(wide, ["checkpoint", "patch"], "statistic", {
+        c: {"n_values": F.col(f"_n{i}"), "mean_value": F.col(f"_m{i}")} for i, c in enumerate(cols)})
+    known = F.col("patch").isNotNull()
+    versions = Window.partitionBy("checkpoint", "statistic", known).orderBy("patch")
+    return rows.withColumn("previous_mean", F.when(known, F.lag("mean_value").over(versions)))
+
+
 # Equivalent SQL (DuckDB dialect).
 
 def _nan_null(c: str) -> str:
@@ -209,3 +225,11 @@ DEDUPE_SNAPSHOTS_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY time, matchId, player_slot "
     "ORDER BY file_modified DESC, source_file DESC) AS rn FROM snapshots) WHERE rn = 1"
 )
+
+STAT_DRIFT_SQL = (
+    "WITH m AS (" + " UNION ALL ".join(
+        f"SELECT checkpoint, patch, '{c}' AS statistic, count({_nan_null(c)}) AS n_values, avg({_nan_null(c)}) AS mean_value "
+        f"FROM snapshots WHERE {ELIGIBLE_PREDICATE_SQL} GROUP BY checkpoint, patch" for c in C.STATISTICS)
+    + ") SELECT *, CASE WHEN patch IS NOT NULL THEN lag(mean_value) OVER "
+    "(PARTITION BY checkpoint, statistic, patch IS NULL ORDER BY patch) END AS previous_mean FROM m"
+)

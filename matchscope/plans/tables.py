@@ -7,20 +7,24 @@ replaces its tables.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchscope import columns as C
-from matchscope.operators.cohorts import abilities_view, eligible_snapshots, items_view, preview, stats_view
+from matchscope.operators.cohorts import (
+    abilities_view,
+    eligible_snapshots,
+    items_view,
+    preview,
+    row_count,
+    stats_view,
+)
 from matchscope.operators.profiles import latest_version
 from matchscope.operators.slicing import NARROW, progress_slices
 from matchscope.sources.tables import read_table, save_table
 
-log = logging.getLogger(__name__)
-
 
 def filter_eligible(spark: SparkSession, snapshots: DataFrame, table: str) -> DataFrame:
     """Store the eligible rows, without the four eligibility columns, partitioned by checkpoint."""
@@ -51,9 +55,10 @@ def union_frames(frames: list[DataFrame]) -> DataFrame:
 
 @dataclass
 class Repository:
+    """A stored repository and, as tables of their own, its number of rows and its first rows."""
     table: str
-    rows: int
-    preview: DataFrame
+    size_table: str
+    preview_table: str
 
 
 def build_repository(spark: SparkSession, deliveries: list[DataFrame], table: str) -> Repository:
@@ -64,11 +69,8 @@ def build_repository(spark: SparkSession, deliveries: list[DataFrame], table: st
     """
     save_table(union_frames([eligible_snapshots(rows) for rows in deliveries]), table, "checkpoint")
     stored = read_table(spark, table)
-    rows = stored.count()
-    first = preview(stored, 20)
-    log.info("repository %s holds %d rows; first rows in key order:\n%s", table, rows,
-             "\n".join(str(r.asDict()) for r in first.select(*C.KEY, "checkpoint", "hero_name", "win").collect()))
-    return Repository(table=table, rows=rows, preview=first)
+    return Repository(table, save_table(row_count(stored), f"{table}_size"),
+                      save_table(preview(stored, 20), f"{table}_preview"))
 
 
 def save_slices(spark: SparkSession, eligible: DataFrame, table: str, width: int = NARROW) -> DataFrame:
