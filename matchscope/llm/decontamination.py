@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 from matchscope.llm.storage import Workspace
 
 WINDOW_WORDS = 10
-#: Benchmark text that one automaton holds; a larger benchmark is scanned for in parts.
-AUTOMATON_BYTES = 32 << 20
+#: Benchmark text that one automaton holds, which takes about 500 MB in each Python worker
+#: (a node per byte of every window); a larger benchmark is scanned for in parts.
+AUTOMATON_BYTES = 1 << 20
 #: ASCII digits, lower-case letters and all bytes of non-ASCII characters make words.
 WORD_BYTES = bytes(c if 48 <= c < 58 or 97 <= c < 123 or c >= 128 else 32 for c in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")

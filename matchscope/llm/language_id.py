@@ -41,6 +41,10 @@ def subwords(text: str) -> np.ndarray:
     return np.concatenate(found)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass
 class LanguageModel:
     """Per-bucket contributions to the logits (embedding times softmax weights), and more."""
@@ -56,7 +60,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability, and whether that is too low to trust."""
-        if not text or not _NO_LETTER.sub("", text):
+        if not has_letter(text):
             return UNDETERMINED, 0.0, True
         p = softmax(self.logits(text) * self.scale)
         best = int(p.argmax())
@@ -125,6 +129,10 @@ def train(
     return model
 
 
+class NoLabels(ValueError):
+    """There is no labelled text to learn from."""
+
+
 def train_on_sample(
     docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUAGE,
 ) -> LanguageModel:
@@ -135,7 +143,7 @@ def train_on_sample(
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        raise NoLabels("no labelled text to learn languages from")
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, per_language / n)).otherwise(share)
@@ -145,10 +153,19 @@ def train_on_sample(
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
-def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def train_if_labelled(docs: DataFrame, usable: Column) -> LanguageModel | None:
+    """As :func:`train_on_sample`; None where there is nothing to learn from, such as in an empty table."""
+    try:
+        return train_on_sample(docs, usable)
+    except NoLabels:
+        return None
+
+
+def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add lang_pred, score (0 to 1) and rejected, judged from the whole text alone.
 
-    Null text and text without a letter get ``und`` with score 0 and are
+    Without a model every text gets ``und`` with score 0, and only texts
+    without a letter are rejected. With one, null text and text without a letter get ``und`` with score 0 and are
     rejected. Columns of these names are replaced; every row is judged by
     itself, so repeated rows repeat their result.
     """
@@ -156,7 +173,9 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf(PREDICTION)
     def predicted(texts: pa.Array) -> pa.Array:
-        rows = [sent.value.predict(text.as_py()) for text in texts]
+        known = sent.value
+        rows = [known.predict(text.as_py()) if known else (UNDETERMINED, 0.0, not has_letter(text.as_py()))
+                for text in texts]
         kinds = (pa.string(), pa.float64(), pa.bool_())
         return pa.StructArray.from_arrays(
             [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],

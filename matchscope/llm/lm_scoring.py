@@ -42,10 +42,10 @@ WORDS, IDS_SEEN, STARTS_AFTER, PAIRS, EXAMPLE = range(5)
 def words_and_ids(encoder: tiktoken.Encoding, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, subword ids and where each word starts among these; both end with an end mark."""
     plain = (text or "").encode().lower().split()
-    ids = token_ids(encoder, "".join(" " + word.decode() for word in plain))
+    ids = token_ids(encoder, "".join(" " + word.decode() for word in plain), special=False)
     start = np.flatnonzero(starts_word(encoder)[ids])
     if len(start) != len(plain):  # rare white space beyond ASCII can join words
-        parts = [token_ids(encoder, " " + word.decode()) for word in plain]
+        parts = [token_ids(encoder, " " + word.decode(), special=False) for word in plain]
         ids = np.concatenate(parts)
         start = np.cumsum([0, *(len(part) for part in parts[:-1])])
     words = np.append(spaced_words(text).view(np.int64), END_WORD)

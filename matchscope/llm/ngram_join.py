@@ -342,6 +342,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         .select("gram", "set_id", "n", "at", F.coalesce("root", "set_id").alias("root")),
         "placed",
     )
+    work.drop("shared", "partners", "pairs-1")
     apart = placed.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
     undecided = placed.join(apart.select("gram"), "gram", "left_semi")
     a, b = (
@@ -350,7 +351,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     )
     met = a.join(b, "gram").where((F.col("a_root") < F.col("b_root")) & in_reach(percent))
     met = work.keep(met.select("a", "b").distinct(), "met")
+    work.drop("placed")
     pairs = work.keep(close_enough(met, unique, percent), "pairs-2")
+    work.drop("met")
     sets = work.keep(sets_of(pairs, unique, docs, n, frequent), "full-sets-2")
     more = work.keep(similar_pairs(pairs, sets, percent), "links-2")
     work.drop("full-sets-2")

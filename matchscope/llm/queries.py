@@ -85,7 +85,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a third of them never seen in training."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
     docs = docs.withColumn("held_out", held_out(3, 1))
-    model = language_id.train_on_sample(docs, ~F.col("held_out"))
+    model = language_id.train_if_labelled(docs, ~F.col("held_out"))
     return language_id.predict_language(docs.drop("lang"), model).drop("text")
 
 

@@ -26,16 +26,28 @@ class TokenCounts:
         self.spark, self.path = spark, path
         self._ledger = LEDGER.format(id=id_type)
 
-    def _table(self, name: str, schema: str) -> DataFrame:
+    def _folder(self, name: str):
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
+        return folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        """The finished batches of a table; what a broken-off batch left behind is not read."""
+        done = self.batches()
+        if not done:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").where(F.col("batch").isin(done))
+
+    def batches(self) -> list[str]:
+        """Names of all batches that count."""
+        folder, fs = self._folder("totals")
+        if not fs.exists(folder):
+            return []
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        return [b for b in (n.removeprefix("batch=") for n in names if n.startswith("batch=")) if self.applied(b)]
 
     def applied(self, batch: str) -> bool:
-        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/totals/batch={batch}/_SUCCESS")
-        return done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+        done, fs = self._folder(f"totals/batch={batch}/_SUCCESS")
+        return fs.exists(done)
 
     def apply(
         self, changes: DataFrame, batch: str, tokenizer: str = "byte_bpe_50k", tokenizer_dir: str | None = None,

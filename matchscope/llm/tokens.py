@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 
 import numpy as np
@@ -19,31 +20,39 @@ _encodings: dict[int, tiktoken.Encoding] = {}
 
 
 def broadcast_ranks(spark: SparkSession, tokenizer_dir: str | None = None) -> Broadcast:
-    """The rank file of the 50k vocabulary (under 1 MB), sent once to each executor.
+    """The rank file of the 50k vocabulary (under 1 MB) and its special tokens, sent once to each executor.
 
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
-        return spark.sparkContext.broadcast(f.read())
+        ranks = f.read()
+    with open(os.path.join(folder, "byte_bpe_50k.json")) as f:
+        special = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+    return spark.sparkContext.broadcast((ranks, special))
 
 
 def encoding(ranks: Broadcast) -> tiktoken.Encoding:
     """The encoder of a rank file; built once in each Python worker."""
-    key = hash(ranks.value)
+    lines, special = ranks.value
+    key = hash(lines)
     if key not in _encodings:
-        pairs = (line.split() for line in ranks.value.splitlines() if line)
+        pairs = (line.split() for line in lines.splitlines() if line)
         _encodings[key] = tiktoken.Encoding(
             "byte_bpe_50k",
             pat_str=SPLIT_PATTERN,
             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-            special_tokens={},
+            special_tokens=special,
         )
     return _encodings[key]
 
 
-def token_ids(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Ids of a whole text as unsigned 32-bit integers; none for null or empty text."""
+def token_ids(encoder: tiktoken.Encoding, text: str | None, special: bool = True) -> np.ndarray:
+    """Ids of a whole text as unsigned 32-bit integers; none for null or empty text.
+
+    A special token written out in the text is one id, as the vocabulary's
+    tokenizer has it; with ``special`` false it is text like any other.
+    """
     if not text:
         return np.empty(0, np.uint32)
-    return encoder.encode_to_numpy(text, disallowed_special=())
+    return encoder.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())

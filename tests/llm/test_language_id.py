@@ -48,3 +48,16 @@ def test_unknown_script_is_rejected(spark, model):
 def test_no_labels(no_docs):
     with pytest.raises(ValueError):
         li.train_on_sample(no_docs, F.lit(True))
+
+
+def test_numbers_and_signs_are_no_letters(spark, model):
+    docs = spark.createDataFrame([(n, t) for n, t in enumerate("½ ² ① Ⅷ _ 7".split())], "doc_id long, text string")
+    assert {r["lang_pred"] for r in li.predict_language(docs, model).collect()} == {"und"}
+
+
+def test_nothing_to_learn_from(odd_docs, no_docs):
+    assert li.train_if_labelled(no_docs, F.lit(True)) is None
+    assert li.predict_language(no_docs, None).count() == 0
+    rows = li.predict_language(odd_docs, None).collect()
+    assert {(r["lang_pred"], r["score"]) for r in rows} == {("und", 0.0)}
+    assert all(r["rejected"] != any(c.isalpha() for c in r["text"] or "") for r in rows)

@@ -30,6 +30,13 @@ def test_pieces_restore_every_document(odd_docs):
         assert r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
 
 
+def test_special_token_in_a_text_is_one_id(spark):
+    docs = spark.createDataFrame([(1, "a <|endoftext|> b<|endoftext|>")], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    wanted = tokenizer.encode(docs.first()["text"], add_special_tokens=False).ids
+    assert pack_documents(docs, keep_ids=True).first()["ids"] == [*wanted, 0] and 50256 in wanted
+
+
 def test_sequences_have_no_gaps_and_are_few(odd_docs):
     rows = pack_documents(odd_docs, sequence_length=64).collect()
     sequences = defaultdict(list)

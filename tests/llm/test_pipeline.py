@@ -29,5 +29,12 @@ def test_stages_keep_columns_and_clean_documents(spark):
 
 def test_no_documents(spark):
     nothing = spark.createDataFrame([], SCHEMA)
-    for _, stage in cp.STAGES[1:]:
+    for _, stage in cp.STAGES:
         assert stage(spark, nothing, os.path.join(DATA_ROOT, "sf0.001")).count() == 0
+
+
+def test_documents_without_a_length(spark):
+    """Texts made up for the test; the second repeats the first one's passage."""
+    docs = spark.createDataFrame([(1, "a b\nc d\ne f\n"), (2, "x\na b\nc d\ne f\n")], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in cp.new_passages(spark, docs, "").collect()}
+    assert left[1] == "a b\nc d\ne f\n" and left[2].strip() == "x"

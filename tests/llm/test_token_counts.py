@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
 
 from tokenizers import Tokenizer
@@ -40,7 +41,7 @@ def test_totals_follow_changes(spark):
         return new
 
     first = [(1, "one two", "a", "en", None), (2, "three", "a", "en", False), (3, None, None, None, None),
-             (None, "no id", "b", "fr", None), (4, "twice", "b", "fr", None), (4, "twice", "b", "fr", None)]
+             (None, "no id", "b", "fr", None), (5, "end<|endoftext|>", "b", "fr", None), (4, "twice", "b", "fr", None), (4, "twice", "b", "fr", None)]
     assert apply("b-1", first)
     assert not apply("b-1", first)
     assert apply("b-2", [(1, "one two three four", "a", "en", None), (2, None, None, None, True), (9, "x", "a", "de", None)])
@@ -48,6 +49,20 @@ def test_totals_follow_changes(spark):
     assert apply("b-4", [])
 
 
+def test_batch_that_broke_off_between_its_tables(spark, tmp_path):
+    """The store is one whose second batch wrote its ledger but not its totals."""
+    schema = "doc_id long, text string, source string, lang string"
+    whole = TokenCounts(spark, str(tmp_path / "whole"))
+    whole.apply(spark.createDataFrame([(1, "one", "a", "en")], schema), "b-1")
+    whole.apply(spark.createDataFrame([(1, "one two three", "a", "en")], schema), "b-2")
+    broken = TokenCounts(spark, str(tmp_path / "broken"))
+    shutil.copytree(tmp_path / "whole" / "ledger", tmp_path / "broken" / "ledger")
+    shutil.copytree(tmp_path / "whole" / "totals" / "batch=b-1", tmp_path / "broken" / "totals" / "batch=b-1")
+    assert broken.batches() == ["b-1"] and broken.totals().first()["tokens"] == 1
+    assert broken.apply(spark.createDataFrame([(1, "one two three four five", "a", "en")], schema), "b-3")
+    assert [(r["documents"], r["tokens"]) for r in broken.totals().collect()] == [(1, 5)]
+
+
 def test_totals_follow_changes_to_the_given_table(spark, tmp_path, monkeypatch):
     batches, apply = [], TokenCounts.apply
 
