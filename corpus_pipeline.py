@@ -14,15 +14,20 @@ from matchscope.llm.storage import Workspace
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language the classifier recognises."""
-    model = language_id.train_on_sample(docs, F.lit(True))
+    """Keep documents whose language the classifier recognises; all with letters if none is labelled."""
+    model = language_id.train_if_labelled(docs, F.lit(True))
     return language_id.predict_language(docs, model).where("NOT rejected").select(docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of three lines or more that occurred before; drop documents left without text."""
+    """Cut passages of three lines or more that occurred before; drop documents left without text.
+
+    ``n_chars``, where the documents have it, follows the text.
+    """
     left = line_dedup.remove_repeated_passages(docs).where("n_removed = 0 OR text RLIKE '\\\\S'")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
