@@ -28,7 +28,7 @@ WORDS = [f"w{i}" for i in range(LONGEST)]
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GAPS = b" \t"
 #: Bytes of text that a task turns into runs at a time.
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 hashed_words = WordHasher(PIECE_ENDS + GAPS)
 _ends_piece = np.zeros(256, bool)
 _ends_piece[list(PIECE_ENDS)] = True
