@@ -108,10 +108,15 @@ def count_by_block(docs: DataFrame, count, names: list[str]) -> DataFrame:
 
 
 def frequent_pairs(docs: DataFrame, words: Broadcast, least: int) -> DataFrame:
-    """Numbers of neighbouring words that occur often enough to be in a phrase."""
+    """Numbers of neighbouring words that occur often enough to be in a phrase.
+
+    Half of each number is enough to count by: neighbours that share it seem
+    more frequent than they are, which only leaves some runs longer. It makes
+    the largest shuffle of this job smaller.
+    """
     def count(key: np.ndarray, together: np.ndarray):
         name, both = pairs(key, together, words.value)
-        found, times = np.unique(name[both], return_counts=True)
+        found, times = np.unique(name[both] & np.uint64(0xFFFFFFFF), return_counts=True)
         return [found], times
 
     return count_by_block(docs, count, ["value"]).where(F.col("n") >= least).select("value")
