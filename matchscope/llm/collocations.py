@@ -148,20 +148,19 @@ def count_edges(docs: DataFrame, words: Broadcast, neighbours: Broadcast) -> Dat
     return count_by_block(docs, count, WORDS)
 
 
-def run_counts(edges: DataFrame, least: int, work: Workspace) -> DataFrame:
+def run_counts(edges: DataFrame, least: int) -> DataFrame:
     """Counts of all runs of two to four words that occur ``least`` times, from the edges alone.
 
-    Every level is the flow out of the nodes of the level below: what goes on
-    to another word, and what ended with the run.
+    A shorter run is a node: it occurs as often as edges flow out of it, plus
+    as often as it ended a piece. Both are edges that begin with its words.
     """
-    level, found = edges, None
-    for size in range(LONGEST, 1, -1):
-        shorter = [F.col(w) if k < size else F.lit(0).cast("long").alias(w) for k, w in enumerate(WORDS)]
-        if size < LONGEST:
-            level = work.keep(level.groupBy(*WORDS[:size]).agg(F.sum("n").alias("n")), f"flow-{size}")
-        whole = level.where((F.col(WORDS[size - 1]) != 0) & (F.col("n") >= least))
-        whole = whole.select(*shorter, "n", F.lit(size).alias("size"))
-        found = whole if found is None else found.union(whole)
+    found = edges.where((F.col(WORDS[-1]) != 0) & (F.col("n") >= least)).select(
+        *WORDS, "n", F.lit(LONGEST).alias("size"))
+    for size in range(LONGEST - 1, 1, -1):
+        flow = edges.where(F.col(WORDS[size - 1]) != 0).groupBy(*WORDS[:size]).agg(F.sum("n").alias("n"))
+        missing = [F.lit(0).cast("long").alias(w) for w in WORDS[size:]]
+        found = found.union(flow.where(F.col("n") >= least).select(
+            *WORDS[:size], *missing, "n", F.lit(size).alias("size")))
     return found
 
 
@@ -217,8 +216,8 @@ def mine_phrases(
     edges = work.keep(count_edges(docs, known, bit_table(frequent_pairs(docs, known, least))), "edges")
     none = F.lit(0).cast("long")
     single = words.select(F.col("key").alias(WORDS[0]), *[none.alias(w) for w in WORDS[1:]], "n", F.lit(1).alias("size"))
-    counts = work.keep(run_counts(edges, least, work).union(single), "counts")
-    work.drop("edges", *[f"flow-{size}" for size in range(2, LONGEST)])
+    counts = work.keep(run_counts(edges, least).union(single), "counts")
+    work.drop("edges")
 
     run = F.array(*WORDS)
     phrases = counts.where("size > 1").select(run.alias("run"), "size", F.col("n").alias("a"))
