@@ -2,8 +2,9 @@
 
 Each document is the sorted set of its n-gram hashes, in one global order that
 puts known frequent n-grams last. Similar sets share one of their first
-elements, which finds candidates; the candidates of a document are then walked
-as a prefix tree.
+elements. The sets that start a shared path there form a prefix tree, and each
+set searches it for partners, leaving out subtrees that cannot reach the
+overlap any more. Only pairs that survive are compared in full.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ _COUNT_AT_ONCE = 1 << 22
 _EARLY = np.int64(-(1 << 63))
 #: Members of one candidate group that a task compares at most.
 GROUP_MEMBERS = 2_000
+#: Elements of a set that a prefix tree holds, from the shared one on. More of them prune more pairs.
+PATH = 64
+_END = np.int64((1 << 63) - 1)
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def required_overlap(a, b, percent: int):
@@ -179,6 +184,134 @@ class TrieWalk:
         return depth == len(other) and have >= need
 
 
+class PrefixTree:
+    """A prefix tree over sorted rows, each the front part of a set from a shared element on.
+
+    ``first`` marks the rows that start a group of their own. ``at`` elements
+    come before a row's path, and the set has ``n`` in all. Only pairs whose
+    ``root`` differs are wanted. A node of a level is a run of rows with the
+    same path so far, known by its first row.
+    """
+
+    def __init__(self, first, paths, n, at, root, percent: int):
+        self.paths, self.n, self.at, self.root, self.percent = paths, n, at, root, percent
+        self.last = np.where(paths == _END, -_END, paths).max(axis=1)
+        self.groups = np.flatnonzero(first)
+        room = 100 * n - (100 + percent) * at
+        self.levels = []
+        for depth in range(paths.shape[1] + 1):
+            if depth < paths.shape[1]:
+                first = first | np.append(True, paths[1:, depth] != paths[:-1, depth])
+                starts = np.flatnonzero(first)
+            else:
+                starts = np.arange(len(n))
+            self.levels.append((
+                np.append(starts, len(n)), np.maximum.reduceat(room, starts),
+                np.minimum.reduceat(n, starts), np.maximum.reduceat(root, starts),
+            ))
+
+    def partners(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of the given rows with rows of their group that may still be similar."""
+        whole = 100 + self.percent
+        row = rows
+        begin = self.groups[np.searchsorted(self.groups, rows, "right") - 1]
+        end = np.append(self.groups, len(self.n))[np.searchsorted(self.groups, rows, "right")]
+        shared, missed, lacking = (np.zeros(len(rows), np.int64) for _ in range(3))
+        for depth, (starts, room, least, last_root) in enumerate(self.levels):
+            low, high = np.searchsorted(starts, begin), np.searchsorted(starts, end)
+            parent = np.repeat(np.arange(len(row)), high - low)
+            node = np.arange(len(parent)) - np.repeat(np.cumsum(high - low) - high, high - low)
+            row, shared, missed, lacking = row[parent], shared[parent], missed[parent], lacking[parent]
+            # The elements that one side lacks for certain must leave enough for the overlap.
+            kept = (
+                (last_root[node] > self.root[row])
+                & (room[node] - whole * missed >= self.percent * self.n[row])
+                & (100 * self.n[row] - whole * (self.at[row] + lacking) >= self.percent * least[node])
+            )
+            row, node, shared, missed, lacking = (x[kept] for x in (row, node, shared, missed, lacking))
+            begin, end = starts[node], starts[node + 1]
+            if depth < self.paths.shape[1]:
+                element, own = self.paths[begin, depth], self.paths[row]
+                known = element != _END
+                found = (own == element[:, None]).any(axis=1) & known
+                shared = shared + found
+                missed = missed + (known & ~found & (element < self.last[row]))
+                lacking = np.where(known, (own <= element[:, None]).sum(axis=1) - shared, lacking)
+        return row, begin
+
+
+def tree_search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Search the prefix trees of sorted rows (gram, i, j, set_id, n, at, root, path); a group may span batches."""
+
+    def search(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = table.combine_chunks()
+        n, at, root = (table[c].to_numpy().astype(np.int64) for c in ("n", "at", "root"))
+        lists = table["path"].chunk(0)
+        paths = np.full((len(n), PATH), _END)
+        paths[np.arange(PATH) < np.diff(lists.offsets.to_numpy())[:, None]] = lists.flatten().to_numpy()
+        first = starts_of_groups(table)
+        tree = PrefixTree(first, paths, n, at, root, percent)
+        sizes = np.diff(np.append(np.flatnonzero(first), len(n)))
+        chunk = np.cumsum(np.repeat(sizes, sizes)) // _PAIRS_AT_ONCE
+        ids = table["set_id"]
+        for rows in np.split(np.arange(len(n)), np.flatnonzero(np.diff(chunk)) + 1):
+            a, b = tree.partners(rows)
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(a)).combine_chunks(), ids.take(pa.array(b)).combine_chunks()], ["a", "b"]
+            )
+
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        waiting = table if waiting is None else pa.concat_tables([waiting, table])
+        cut = int(np.flatnonzero(starts_of_groups(waiting))[-1]) if len(waiting) else 0
+        if cut:
+            yield from search(waiting.slice(0, cut))
+            waiting = waiting.slice(cut)
+    if waiting is not None and len(waiting):
+        yield from search(waiting)
+
+
+def starts_of_groups(table: pa.Table) -> np.ndarray:
+    """Which rows have another (gram, i, j) than the row before."""
+    first = np.zeros(len(table), bool)
+    first[:1] = True
+    for key in ("gram", "i", "j"):
+        values = table[key].to_numpy()
+        first[1:] |= values[1:] != values[:-1]
+    return first
+
+
+def pairs_apart(placed: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with different roots that their prefix trees do not rule out.
+
+    ``placed`` has a row for each set and element of its prefix: gram, set_id,
+    n, at, root. Elements that the same sets share give the same pairs, so only
+    the first of them gets a tree. Trees of very many sets are split into
+    blocks, one for each two parts of the sets.
+    """
+    sharers = placed.groupBy("gram").agg(
+        F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "set_id")).alias("y"),
+    )
+    trees = sharers.where("r < s").groupBy("x", "y", "size").agg(F.min("gram").alias("gram"))
+    trees = trees.select("gram", (F.col("size") / GROUP_MEMBERS).cast("long").alias("splits"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("splits") + 1)
+    rows = (
+        placed.join(trees, "gram")
+        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), "splits")).alias("other"))
+        .join(unique.select("set_id", "prefix"), "set_id")
+        .select(
+            "gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "n", "at",
+            "root", F.slice("prefix", F.col("at") + 1, PATH).alias("path"),
+        )
+    )
+    return (
+        rows.repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "path")
+        .mapInArrow(lambda batches: tree_search(batches, percent), "a binary, b binary").distinct()
+    )
+
+
 def candidate_groups(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The partners b of each a as groups (a, part, b), split if they are large, and all (a, part)."""
     group_sizes = pairs.groupBy("a").agg((F.count("*") / GROUP_MEMBERS).cast("long").alias("splits"))
@@ -299,8 +432,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     Equal sets are joined as one. In the first round each set is compared with
     its likeliest partner only, so that a large group of near copies costs one
-    comparison each. The second round compares all remaining candidate pairs
-    that the first has not connected. Full sets are made and shuffled only for
+    comparison each. The second round searches prefix trees for all remaining
+    pairs that the first has not connected. Full sets are made and shuffled only for
     pairs that their parity bits do not rule out.
     """
     work = Workspace(docs.sparkSession, "ngram-join")
@@ -312,7 +445,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     unique = work.keep(
         unique.select("set_id", "first_doc", F.col("set.n_shingles").alias("n"), "set.prefix", "set.parity"), "unique"
     )
-    postings = unique.select("set_id", "n", F.posexplode("prefix").alias("at", "gram"))
+    # A smaller set is too small to differ from a similar one at all.
+    linkable = unique.where(F.col("n") * (100 - percent) >= percent)
+    postings = linkable.select("set_id", "n", F.posexplode("prefix").alias("at", "gram"))
     repeated = postings.groupBy("gram").count().where("count > 1").select("gram")
     shared = work.keep(postings.join(repeated, "gram"), "shared")
 
@@ -339,18 +474,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     roots = connected_components(links, work, "first")
     placed = work.keep(
         shared.join(roots, F.col("set_id") == F.col("node"), "left")
-        .select("gram", "set_id", "n", "at", F.coalesce("root", "set_id").alias("root")),
+        .select("gram", "set_id", "n", "at", F.xxhash64(F.coalesce("root", "set_id")).alias("root")),
         "placed",
     )
     work.drop("shared", "partners", "pairs-1")
-    apart = placed.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-    undecided = placed.join(apart.select("gram"), "gram", "left_semi")
-    a, b = (
-        undecided.select("gram", F.col("set_id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("n", "at", "root")])
-        for x in "ab"
-    )
-    met = a.join(b, "gram").where((F.col("a_root") < F.col("b_root")) & in_reach(percent))
-    met = work.keep(met.select("a", "b").distinct(), "met")
+    met = work.keep(pairs_apart(placed, unique, percent), "met")
     work.drop("placed")
     pairs = work.keep(close_enough(met, unique, percent), "pairs-2")
     work.drop("met")
