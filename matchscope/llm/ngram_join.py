@@ -25,14 +25,14 @@ from matchscope.llm.words import distinct, shingle_set, spaced_words
 
 #: Frequent n-grams that the global order puts last (8 bytes each, in every worker).
 FREQUENT = 1 << 18
-_COUNT_AT_ONCE = 1 << 22
+_COUNT_AT_ONCE = 1 << 21
 _EARLY = np.int64(-(1 << 63))
 #: Members of one candidate group that a task compares at most.
 GROUP_MEMBERS = 2_000
 #: Elements of a set that a prefix tree holds, from the shared one on. More of them prune more pairs.
 PATH = 64
 _END = np.int64((1 << 63) - 1)
-_PAIRS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 14
 
 
 def required_overlap(a, b, percent: int):
