@@ -563,3 +563,12 @@ def upsert_redelivered_snapshots(spark: SparkSession, data_dir: str, table: str
     merge_latest(spark, table, updates, key, order, quarantine_table=f"{table}_quarantine")
     return read_table(spark, table).select(*key, "source_file", "file_modified", "kills", "deaths",
                                      "gold_earned", "xp_earned")
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored values the delivered CSV rows would overwrite, column by column; nothing is merged."""
+    from matchscope.operators.changes import delivery_changes
+    from matchscope.sources.delivery import loaded_rows, parse_lines
+
+    delivered = loaded_rows(parse_lines(load_parquet(spark, data_dir, "snapshot_csv")))
+    return delivery_changes(load_snapshots(spark, data_dir), delivered)
