@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchscope.llm import ngram_join
@@ -71,3 +72,27 @@ def test_long_texts_hash_the_same_in_blocks(monkeypatch):
 
 def test_no_documents(no_docs):
     assert ngram_join.similar_documents(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("at_once", [1, 1 << 14])
+def test_prefix_tree_loses_no_similar_pair(monkeypatch, at_once):
+    rng = random.Random(7)
+    rows = []
+    for group in range(5):
+        base = rng.sample(range(10, 5000), 150)
+        for root in range(30):
+            grams = set(base) if root % 2 else set(rng.sample(range(10, 5000), 150))
+            grams = (grams - set(rng.sample(base, rng.randint(0, 25)))) | {group}
+            rows.append((group, 0, 0, bytes([group, root]), len(grams), 0, root, sorted(grams)))
+    rows.sort(key=lambda r: (r[0], r[7]))
+    paths = [r[7][: ngram_join.PATH] for r in rows]
+    columns = [*zip(*(r[:7] for r in rows)), paths]
+    table = pa.table(dict(zip(["gram", "i", "j", "set_id", "n", "at", "root", "path"], columns)))
+    monkeypatch.setattr(ngram_join, "_PAIRS_AT_ONCE", at_once)
+    found = ngram_join.tree_search(iter(table.to_batches(max_chunksize=40)), 85)
+    got = {pair for b in found for pair in zip(b["a"].to_pylist(), b["b"].to_pylist())}
+    same_tree = [(a, b) for a in rows for b in rows if a[0] == b[0] and a[6] < b[6]]
+    similar = {(a[3], b[3]) for a, b in same_tree
+               if 100 * len({*a[7]} & {*b[7]}) >= 85 * len({*a[7]} | {*b[7]}) and min({*a[7]} & {*b[7]}) == a[0]}
+    assert similar and similar <= got
+    assert len(got) < len(same_tree) / 2
