@@ -222,6 +222,14 @@ def final_item_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.final_items(load_snapshots(spark, data_dir))
 
 
+def frequent_item_sets(spark: SparkSession, data_dir: str, table: str = "final_holdings") -> DataFrame:
+    """Combinations of items that many players hold together at the end of a match, and how often they win."""
+    from matchscope.operators import item_sets
+
+    save_table(item_sets.final_holdings(load_snapshots(spark, data_dir)), table)
+    return item_sets.frequent_item_sets(read_table(spark, table))
+
+
 def hero_skill_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abilities that each hero's players choose at each upgrade."""
     return outcomes.skill_order(load_snapshots(spark, data_dir))
@@ -412,6 +420,20 @@ def score_new_deliveries(spark: SparkSession, data_dir: str, model: str = "deliv
     return scored.select("source_file", "source_line", *C.KEY, "win_probability", "predicted_win")
 
 
+def match_winner_forecast(spark: SparkSession, data_dir: str, table: str = "winner_forecasts") -> DataFrame:
+    """Which team wins, forecast at every checkpoint of the newest game version's matches.
+
+    The forecasts are stored, and their accuracy and log loss per checkpoint
+    as ``<table>_quality``.
+    """
+    from matchscope.plans import forecasts as W
+
+    save_table(W.team_leads(load_snapshots(spark, data_dir)), f"{table}_leads")
+    save_table(W.forecast_winners(read_table(spark, f"{table}_leads")), table)
+    save_table(W.forecast_quality(read_table(spark, table)), f"{table}_quality")
+    return read_table(spark, table)
+
+
 def forest_by_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchscope.plans import experiments as X
 
@@ -551,11 +573,10 @@ def upsert_redelivered_snapshots(spark: SparkSession, data_dir: str, table: str
     export wins, ties to the greatest file name.
     """
     from matchscope.sources.delivery import loaded_rows, parse_lines
-    from matchscope.sources.merge import load_store, merge_latest
+    from matchscope.sources.merge import delivered_first, load_store, merge_latest
 
     key = ["checkpoint", "time", "matchId", "player_slot"]
-    order = [F.col("source_line").isNotNull().desc(), F.col("file_modified").desc_nulls_last(),
-             F.col("source_file").desc(), F.col("source_line").desc_nulls_last()]
+    order = delivered_first()
     snapshots = load_snapshots(spark, data_dir).withColumn("source_line", F.lit(None).cast("int"))
     load_store(spark, table, snapshots, key, order, quarantine_table=f"{table}_quarantine")
     parsed = loaded_rows(parse_lines(load_parquet(spark, data_dir, "snapshot_csv")))
@@ -572,3 +593,12 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     delivered = loaded_rows(parse_lines(load_parquet(spark, data_dir, "snapshot_csv")))
     return delivery_changes(load_snapshots(spark, data_dir), delivered)
+
+
+def refresh_after_delivery(spark: SparkSession, data_dir: str, name: str = "live") -> DataFrame:
+    """Merge the delivered CSV rows into the stored snapshots and bring all derived tables and reports up to date."""
+    from matchscope.plans.refresh import LiveTables
+
+    tables = LiveTables(spark, name)
+    tables.create(load_snapshots(spark, data_dir))
+    return tables.deliver(load_parquet(spark, data_dir, "snapshot_csv"))

@@ -21,20 +21,24 @@ def _scope_window(within: list[str]) -> Window:
     return Window.partitionBy(*within) if within else Window.partitionBy()
 
 
-def share(df: DataFrame, keys: list[str], within: list[str] | None = None) -> DataFrame:
-    """Count rows per ``within + keys`` group and their share of the scope's rows."""
+def share(df: DataFrame, keys: list[str], within: list[str] | None = None, rows: str | None = None) -> DataFrame:
+    """Count rows per ``within + keys`` group and their share of the scope's rows.
+
+    Where ``df`` holds counts already, ``rows`` names their column.
+    """
     within = list(within or [])
-    counts = df.groupBy(*within, *keys).agg(F.count(F.lit(1)).alias("cnt_per_group"))
+    count = F.sum(rows) if rows else F.count(F.lit(1))
+    counts = df.groupBy(*within, *keys).agg(count.alias("cnt_per_group"))
     total = F.sum("cnt_per_group").over(_scope_window(within))
     return counts.withColumn(
         "perc_of_count_total", F.lit(100.0) * F.col("cnt_per_group") / total
     )
 
 
-def hero_outcome_share(df: DataFrame, within: list[str] | None = None) -> DataFrame:
+def hero_outcome_share(df: DataFrame, within: list[str] | None = None, rows: str | None = None) -> DataFrame:
     """Share of each (hero, win) pair in its scope, and within the hero's own rows."""
     within = list(within or [])
-    out = share(df, ["hero_name", "win"], within)
+    out = share(df, ["hero_name", "win"], within, rows)
     hero_rows = F.sum("cnt_per_group").over(Window.partitionBy(*within, "hero_name"))
     return out.withColumn("perc_within_hero", F.lit(100.0) * F.col("cnt_per_group") / hero_rows)
 

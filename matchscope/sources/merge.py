@@ -31,6 +31,12 @@ def best_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFram
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def delivered_first() -> list[Column]:
+    """Of rows with one key, a delivered CSV line comes first (greatest path, then line), then the latest export."""
+    return [F.col("source_line").isNotNull().desc(), F.col("file_modified").desc_nulls_last(),
+            F.col("source_file").desc(), F.col("source_line").desc_nulls_last()]
+
+
 def key_complete(key: list[str]) -> Column:
     cond = F.lit(True)
     for k in key:
