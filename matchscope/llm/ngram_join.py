@@ -445,6 +445,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     unique = work.keep(
         unique.select("set_id", "first_doc", F.col("set.n_shingles").alias("n"), "set.prefix", "set.parity"), "unique"
     )
+    # From here on, documents only need to know which set is theirs.
+    owners = work.keep(indexed.select("doc_id", "n_shingles", "set_id"), "owners")
+    work.drop("sets")
     # A smaller set is too small to differ from a similar one at all.
     linkable = unique.where(F.col("n") * (100 - percent) >= percent)
     postings = linkable.select("set_id", "n", F.posexplode("prefix").alias("at", "gram"))
@@ -492,7 +495,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     )
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     of_set = grouped.join(smallest, "root").select("set_id", "component_id")
-    return indexed.drop("prefix", "parity").join(of_set, "set_id", "left").select(
+    return owners.join(of_set, "set_id", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
