@@ -90,6 +90,13 @@ def test_forest_is_repeatable(spark, snaps, grid):
     assert a == b
 
 
+def test_model_input_has_few_partitions_of_bounded_size():
+    assert X.layout_partitions(0) == 1
+    assert X.layout_partitions(60_000) == 6
+    assert X.layout_partitions(5_000_000) == 12, "each partition sends a histogram of every tree node"
+    assert X.layout_partitions(30_000_000) == 60
+
+
 def test_depth_sweep_equals_separate_fits(spark, snaps):
     sliced = progress_slices(eligible_snapshots(snaps), 10).where(F.col("slice_lo") == 80)
     prep = X.prepare_forest_scope("80", sliced, "full", 0.3, 42)
