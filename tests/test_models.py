@@ -171,3 +171,9 @@ def test_configuration_without_settings_is_skipped(spark, snaps):
     finally:
         prep.release()
     assert row["status"] == "skipped" and row["accuracy"] is None and row["n_rows"] > 0
+
+
+def test_histograms_of_all_cores_fit_an_executor(spark):
+    """Four tasks at once on 3 GB, each with its histograms and a copy to send."""
+    for forest in (models.forest_regressor(spark), models.forest_classifier(spark, 20, 25)):
+        assert 4 * 2 * forest.getMaxMemoryInMB() < 3000
