@@ -85,3 +85,9 @@ def test_file_without_header_line_is_rejected(spark):
     rows = [("drop/300/c.csv", 1, _line(C.RAW))]
     parsed = delivery.parse_lines(_lines_df(spark, rows))
     assert [r["reason"] for r in delivery.rejected_lines(parsed).collect()] == ["bad_header"]
+
+
+def test_a_line_is_split_once_not_for_each_field(spark):
+    parsed = delivery.parse_lines(_lines_df(spark, [("drop/300/a.csv", 0, HEADER), ("drop/300/a.csv", 1, _line(C.RAW))]))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "element_at(_fields" in plan and "array_position(_names" in plan
