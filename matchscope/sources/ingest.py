@@ -25,6 +25,9 @@ from matchscope.sources.tables import read_table, save_table
 
 log = logging.getLogger(__name__)
 
+#: Size of the files that one micro-batch of an incremental ingest loads.
+BATCH_BYTES = 256 * 1024 * 1024
+
 
 @dataclass
 class DeliveryTables:
@@ -94,19 +97,21 @@ class IncrementalIngest:
         return cls(landing, f"{base}/store", f"{base}/quarantine", f"{base}/files", f"{base}/stream")
 
 
-def incremental_ingest(spark: SparkSession, where: IncrementalIngest, files_per_batch: int = 100,
+def incremental_ingest(spark: SparkSession, where: IncrementalIngest, files_per_batch: int | None = None,
                        max_file_age: str = "36500d") -> None:
     """Load every file of the landing folder not loaded before, then stop.
 
-    Each run processes what has arrived (several micro-batches of at most
-    ``files_per_batch`` files) and returns; stopping a run at any point and
-    starting it again neither loses nor repeats a file. Files are read whole,
-    so a file's header and its lines are parsed together.
+    Each run processes what has arrived and returns; stopping a run at any
+    point and starting it again neither loses nor repeats a file. Micro-batches
+    hold ``BATCH_BYTES`` of files, so that many small files don't take many
+    batches, or at most ``files_per_batch`` files if that is given. Files are
+    read whole, so a file's header and its lines are parsed together.
     """
+    size = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     root = _qualified(spark, where.landing)
     files = (spark.readStream.format("text").option("wholetext", True)
              .option("recursiveFileLookup", True)
-             .option("maxFilesPerTrigger", files_per_batch)
+             .option(*size)
              .option("maxFileAge", max_file_age)
              .load(where.landing)
              .select("value", F.col("_metadata.file_path").alias("file_path")))

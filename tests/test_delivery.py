@@ -5,8 +5,10 @@ All lines here are made up for the test.
 
 from __future__ import annotations
 
+import uuid
+
 from matchscope import columns as C
-from matchscope.sources import delivery
+from matchscope.sources import delivery, ingest
 
 HEADER = ";".join(C.RAW)
 
@@ -91,3 +93,15 @@ def test_a_line_is_split_once_not_for_each_field(spark):
     parsed = delivery.parse_lines(_lines_df(spark, [("drop/300/a.csv", 0, HEADER), ("drop/300/a.csv", 1, _line(C.RAW))]))
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert "element_at(_fields" in plan and "array_position(_names" in plan
+
+
+def test_many_small_files_are_loaded_in_one_batch(spark, tmp_path):
+    folder = tmp_path / "drop" / "300"
+    folder.mkdir(parents=True)
+    for n in range(120):
+        (folder / f"{n}.csv").write_text(f"{HEADER}\n{_line(C.RAW, matchId=str(n))}")
+    where = ingest.IncrementalIngest.under(spark, str(tmp_path), f"small_files/{tmp_path.name}-{uuid.uuid4().hex}")
+    ingest.incremental_ingest(spark, where)
+    rows = ingest.read_store(spark, where).select("matchId", "ingest_batch").collect()
+    assert sorted(r["matchId"] for r in rows) == list(range(120))
+    assert {r["ingest_batch"] for r in rows} == {0}
