@@ -5,9 +5,10 @@ the incoming ones under a caller-given order. Incoming keys are split in two:
 
 * keys not stored yet are appended as they are, first;
 * keys already stored are then merged with their stored rows, and only the
-  partitions holding those keys are rewritten (dynamic partition overwrite),
-  after the merged rows are staged as Parquet in the shared checkpoint folder
-  so their lineage no longer reads the partitions being replaced.
+  partitions holding those keys are rewritten. Their other rows are copied as
+  they are, without a shuffle unless very many keys are merged at once. A
+  dynamic partition overwrite removes the old files only after the new ones
+  are complete, so it may read the partitions that it replaces.
 
 Arriving data is mostly new keys, so most batches only append. Both steps
 are safe to repeat: a key appended before a crash is found stored on the
@@ -25,6 +26,10 @@ from matchscope.session import Staged, ensure_rdd_checkpoint_dir, path_exists
 from matchscope.sources.tables import declared_schema, read_table, save_table, table_path
 
 
+#: Keys of a merge that every executor holds at most; with more of them, the stored rows are shuffled.
+BROADCAST_KEYS = 1_000_000
+
+
 def best_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the first under ``order`` (a rank filter Spark applies map-side first)."""
     w = Window.partitionBy(*key).orderBy(*order)
@@ -78,12 +83,14 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: list[st
         # New keys first: an append removes nothing, so it may read the table it adds to.
         best.join(stored_keys, key, "left_anti").write.mode("append").partitionBy(*partition_by).parquet(path)
         if rewrite:
-            # Re-read after the append so the rewrite keeps the rows just added;
-            # the merged rows are materialised before their partitions are replaced.
+            # Re-read after the append so the rewrite keeps the rows just added.
             current = spark.read.schema(schema).parquet(path).where(_partition_filter(rewrite, partition_by))
-            with Staged(best_per_key(current.unionByName(known), key, order)) as merged:
-                (merged.read().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*partition_by).parquet(path))
+            keys = known.select(*key)
+            if keys.count() <= BROADCAST_KEYS:
+                keys = F.broadcast(keys)
+            merged = best_per_key(current.join(keys, key, "left_semi").unionByName(known), key, order)
+            (current.join(keys, key, "left_anti").unionByName(merged).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     finally:
         cached.unpersist()
 

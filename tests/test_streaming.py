@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchscope import columns as C
+from matchscope.sources import merge
 from matchscope.sources.merge import load_store, merge_latest
 from matchscope.sources.tables import read_table
 from matchscope.streaming import jobs
@@ -138,3 +139,21 @@ def test_merge_is_idempotent_and_quarantines_null_keys(spark):
         merge_latest(spark, name, updates, key, order, quarantine_table=name + "_q")
         assert [r["kills"] for r in read_table(spark, name).collect()] == [3]
         assert [r["kills"] for r in read_table(spark, name + "_q").collect()] == [4]
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_merge_copies_other_rows_without_staging_them(spark, scratch, monkeypatch, most):
+    monkeypatch.setattr(merge, "Staged", None)
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", most)
+    path = os.path.join(scratch, "merged-" + uuid.uuid4().hex)
+
+    def rows(matches, hour, kills):
+        return _snapshot_rows(spark, [
+            {"time": 300, "matchId": m, "player_slot": 0, "checkpoint": "300", "source_file": f"{hour}",
+             "file_modified": _t(hour), "kills": kills} for m in matches])
+
+    order = [F.col("file_modified").desc(), F.col("source_file").desc()]
+    for batch in rows([1, 2, 3], 2, 10), rows([2, 4], 3, 20), rows([1, 4], 1, 30):
+        merge.merge_into(spark, path, batch, C.KEY, order, ["checkpoint"])
+    found = spark.read.parquet(path).select("matchId", "kills").collect()
+    assert sorted((r[0], r[1]) for r in found) == [(1, 10), (2, 20), (3, 10), (4, 20)]
