@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchscope import columns as C
 from matchscope.operators.cohorts import (
@@ -80,7 +81,18 @@ def save_slices(spark: SparkSession, eligible: DataFrame, table: str, width: int
     return read_table(spark, table)
 
 
+#: Groups of matches into which the snapshots of one moment are dealt, so that no task gets all of them.
+MATCH_GROUPS = 64
+
+
 def dedupe_to_table(spark: SparkSession, snapshots: DataFrame, table: str) -> DataFrame:
-    """Store one row per snapshot key, its latest version, partitioned by checkpoint."""
-    save_table(latest_version(snapshots).select(*snapshots.columns), table, "checkpoint")
+    """Store one row per snapshot key, its latest version, partitioned by checkpoint.
+
+    Rows of a key share time and match, and rows of a checkpoint share few
+    times, so one shuffle by time serves both the choice and the files.
+    """
+    group = F.pmod(F.xxhash64("matchId"), F.lit(MATCH_GROUPS))
+    dealt = snapshots.withColumn("_group", group).repartition("time", "_group")
+    best = latest_version(dealt, ["_group", *C.KEY]).select(*snapshots.columns)
+    save_table(best, table, "checkpoint", rebalance=False)
     return read_table(spark, table)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from matchscope import columns as C
 from matchscope.operators.association import cramers_v
+from matchscope.operators.profiles import latest_version
+from matchscope.plans.tables import dedupe_to_table
 from matchscope.session import fresh_path
 from matchscope.sources.merge import merge_into
 from matchscope.sources.tables import export_csv, load_snapshots, read_exported_csv, read_table, save_table
@@ -60,3 +62,16 @@ def test_stream_reads_files_of_any_age(spark, tmp_path):
 def test_cramers_v_of_many_rows(spark):
     rows = spark.range(5_000_000).select((F.col("id") % 2).alias("a"), (F.col("id") % 2).alias("b"))
     assert abs(cramers_v(rows, "a", "b").first()["value"] - 1) < 1e-9
+
+
+def test_latest_versions_are_stored_with_one_shuffle(spark, monkeypatch):
+    rows = load_snapshots(spark, SMALL)
+    want = latest_version(rows).select(*C.KEY, "source_file").collect()
+
+    def second_shuffle(*_):
+        raise AssertionError("rows are dealt a second time")
+
+    monkeypatch.setattr(type(rows), "hint", second_shuffle)
+    stored = dedupe_to_table(spark, rows, "latest_in_one_shuffle")
+    assert sorted(map(tuple, stored.select(*C.KEY, "source_file").collect())) == sorted(map(tuple, want))
+    assert stored.columns[-1] == "checkpoint" and set(stored.columns) == set(rows.columns)
