@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -9,7 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from matchscope.llm import substring_dedup
-from matchscope.llm.substring_dedup import remove_recurring_passages
+from matchscope.llm.queries import recurring_passage_removal
+from matchscope.llm.substring_dedup import recurring_runs, remove_recurring_passages
 from matchscope.llm.suffix_array import suffix_array
 
 from .conftest import prose
@@ -73,5 +75,33 @@ def test_one_task_never_takes_a_large_group(spark, monkeypatch):
     assert max(largest) <= 5
 
 
+def test_remaining_text_and_its_hash(spark, tmp_path):
+    rng = random.Random(6)
+    shared = "é" * 201 + prose(rng, 60)
+    # The last byte of "ũ" is that of "é", so the recurring passage starts within this character.
+    texts = [prose(rng, 20) + shared, shared + prose(rng, 20), "ũ" + shared[1:], prose(rng, 90), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in recurring_passage_removal(spark, str(tmp_path)).collect()}
+    for k, (*_, kept) in enumerate(brute_force(texts, 400)):
+        assert rows[k]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
+        assert rows[k]["text"] == kept.decode(errors="replace")
+    assert rows[2]["text"] == "\ufffd"
+
+
+def test_groups_share_a_suffix_array():
+    rng = random.Random(7)
+    shared = [prose(rng, 40).encode() for _ in range(3)]
+    texts = {a[:150] + b[20:] + c: n for n, (a, b, c) in enumerate(zip(shared, shared[1:] + shared[:1], shared), 1)}
+    times = Counter()
+    for text, n in texts.items():
+        for at in range(len(text) - 99):
+            times[text[at : at + 100]] += n
+    found = recurring_runs(texts, 100)
+    for text in texts:
+        starts = [at for first, last in found[text] for at in range(first, last + 1)]
+        assert starts == [at for at in range(len(text) - 99) if times[text[at : at + 100]] > 1]
+
+
 def test_no_documents(no_docs):
     assert remove_recurring_passages(no_docs).count() == 0
