@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from matchscope.functions.features import FeatureMatrix
 from matchscope.operators.cohorts import eligible_snapshots
 from matchscope.operators.slicing import progress_slices
 from matchscope.plans import experiments as X
@@ -97,6 +98,17 @@ def test_model_input_has_few_partitions_of_bounded_size():
     assert X.layout_partitions(30_000_000) == 60
 
 
+def test_matrix_partitions_have_the_wanted_size(spark):
+    rows = spark.range(4000).selectExpr(
+        "id AS time", "id AS matchId", "0 AS player_slot", "'f' AS source_file", "array(double(id)) AS features",
+        "double(id % 2) AS label")
+    split = X.split_matrix(FeatureMatrix(rows.coalesce(1), ["x"], []), 0.3, 1, most_rows=200)
+    sizes = [r["count"] for r in split.data.groupBy(F.spark_partition_id()).count().collect()]
+    split.data.unpersist()
+    assert (sum(sizes), split.n_test) == (4000, 1200)
+    assert max(sizes) < 300
+
+
 def test_depth_sweep_equals_separate_fits(spark, snaps):
     sliced = progress_slices(eligible_snapshots(snaps), 10).where(F.col("slice_lo") == 80)
     prep = X.prepare_forest_scope("80", sliced, "full", 0.3, 42)
